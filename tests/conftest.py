@@ -1,0 +1,49 @@
+"""Shared fixtures: one local Spark session and the folder of test tables.
+
+Test tables come from the folder named by the ``TEST_DATA_DIR`` environment
+variable, which holds ``sf0.001``, ``sf0.01`` and ``sf0.1``.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="logloom-test-")
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("logloom-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sf_small() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf_mid() -> str:
+    return os.path.join(data_root(), "sf0.01")
