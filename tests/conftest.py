@@ -47,3 +47,9 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables(request) -> str:
+    """Small tables, and a copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

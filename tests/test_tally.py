@@ -51,8 +51,8 @@ def test_markers_repeat_and_dirt(spark):
         (tally.log_first_last_line, tally.LOG_FIRST_LAST_LINE_SQL),
     ],
 )
-def test_matches_reference_sql(spark, sf_small, job, sql):
-    assert_same(job(spark, sf_small), sql, sf_small)
+def test_matches_reference_sql(spark, tables, job, sql):
+    assert_same(job(spark, tables), sql, tables)
 
 
 def test_small_buckets_match_reference_sql(spark, sf_small):
