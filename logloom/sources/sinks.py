@@ -91,3 +91,17 @@ def split_write(df: DataFrame, good: str, bad: str, name: str, root: str | None
     accepted = publish(df.where(F.col(good)), name, root)
     rejected = publish(df.where(~F.col(good)), f"{name}_{bad}", root)
     return accepted, rejected
+
+
+def stage(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write an intermediate result to a fresh folder under the shared folder and read it back.
+
+    Used where a plan would otherwise evaluate one expensive subtree several
+    times (an ordered scan feeding several scans); the written copy also cuts
+    the lineage, so a lost executor recomputes from it rather than from the
+    source tables.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, "stages", name, f"run={run_id()}", root=root)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
