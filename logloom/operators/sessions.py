@@ -41,9 +41,12 @@ def classify_tally(df: DataFrame, line: str = "line") -> DataFrame:
 def typed_tally(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """One row per record with a non-null line: ``log_id, seq, kind, amount, line``,
     clustered by (log, bucket) for the running scans that follow."""
-    rows = with_bucket(logs.where(F.col("line").isNotNull()), "seq", bucket_width)
-    rows = dedupe_clustered(rows, ["log_id"], "seq")
-    return classify_tally(rows)
+    return classify_tally(cluster_records(logs.where(F.col("line").isNotNull()), bucket_width))
+
+
+def cluster_records(rows: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """One row per (log_id, seq), clustered by (log, bucket)."""
+    return dedupe_clustered(with_bucket(rows, "seq", bucket_width), ["log_id"], "seq")
 
 
 def number_groups(typed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -126,13 +126,18 @@ def shell_line_routing(spark: SparkSession, tables_dir: str, *, output_root: str
     return written.groupBy("log_id", "branch").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
 
 
-def leaf_name_distinct_approx(spark: SparkSession, tables_dir: str, *, rsd: float = 0.005) -> DataFrame:
-    """Approximate count of distinct leaf names over all transcripts, and the exact leaf count."""
+def leaf_name_distinct_approx(spark: SparkSession, tables_dir: str, *, lg_config_k: int = 16) -> DataFrame:
+    """Approximate count of distinct leaf names over all transcripts, and the exact leaf count.
+
+    Uses a mergeable HyperLogLog sketch (relative standard error about
+    ``1.04 / 2**(lg_config_k / 2)``, 0.4% at the default), so each task ships one
+    fixed-size sketch however many names it sees.
+    """
     rows = distinct_records(read_log(spark, tables_dir, TABLE).where(F.col("line").isNotNull()))
     kinds = rows.withColumns(classify_shell_line(F.col("line")))
     named = kinds.where((F.col("kind") == "leaf") & F.col("name").isNotNull())
     return named.agg(
-        F.approx_count_distinct("name", rsd).cast("bigint").alias("distinct_names"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_config_k)).cast("bigint").alias("distinct_names"),
         F.count(F.lit(1)).cast("bigint").alias("leaves"),
     )
 

@@ -1,0 +1,119 @@
+"""Incremental views: keep a batch answer current while records stream in.
+
+Each micro-batch (``foreachBatch``):
+
+1. appends its records to the view's row table (a folder under the work
+   folder); copies of a record collapse when the table is read;
+2. re-answers only the logs the batch touched, with the same DataFrame
+   operators the batch jobs use, over all rows kept for those logs;
+3. compares the new answer with the current one and appends the changed keys,
+   plus a deletion for each key that vanished, as keyed updates.
+
+The current answer is the latest update per key.  Updates replace values,
+they are never added up, so a growing group total or a re-numbered group is
+always right.  The streaming checkpoint makes each batch run once; a batch
+replayed after a failure writes the same rows and updates again, which the
+de-duplicating reads absorb.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logloom.streaming.sources import append_updates, latest_values, read_folder
+
+
+class IncrementalView:
+    """A keyed answer over records with ``group`` (default ``log_id``) and ``record_keys``."""
+
+    def __init__(
+        self,
+        work_dir: str,
+        keys: list[str],
+        answer: Callable[[DataFrame], DataFrame],
+        group: str = "log_id",
+        record_keys: tuple[str, ...] = ("log_id", "seq"),
+        snapshot: bool = False,
+    ) -> None:
+        self.work_dir = work_dir.rstrip("/")
+        self.keys = keys
+        self.answer = answer
+        self.group = group
+        self.record_keys = list(record_keys)
+        self.snapshot = snapshot
+
+    @property
+    def rows_dir(self) -> str:
+        return f"{self.work_dir}/rows"
+
+    @property
+    def updates_dir(self) -> str:
+        return f"{self.work_dir}/updates"
+
+    @property
+    def snapshots_dir(self) -> str:
+        return f"{self.work_dir}/snapshots"
+
+    def rows(self, spark: SparkSession) -> DataFrame | None:
+        kept = read_folder(spark, self.rows_dir)
+        return None if kept is None else kept.dropDuplicates(self.record_keys)
+
+    def updates(self, spark: SparkSession) -> DataFrame | None:
+        return read_folder(spark, self.updates_dir)
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The answer as of the last processed micro-batch."""
+        updates = self.updates(spark)
+        return None if updates is None else latest_values(updates, self.keys, "_deleted")
+
+    def snapshots(self, spark: SparkSession) -> DataFrame | None:
+        return read_folder(spark, self.snapshots_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(self.record_keys)
+        fresh.write.parquet(f"{self.rows_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        touched = fresh.select(self.group).distinct()
+        rows = self.rows(spark).join(touched, self.group, "left_semi")
+        fresh_answer = self.answer(rows)
+        values = [c for c in fresh_answer.columns if c not in self.keys]
+        new = fresh_answer.select(*self.keys, F.struct(*values).alias("_new"))
+        previous = self.current(spark)
+        if previous is None:
+            changed = new.select(*self.keys, "_new.*", F.lit(False).alias("_deleted"))
+        else:
+            old = previous.join(touched, self.group, "left_semi").select(*self.keys, F.struct(*values).alias("_old"))
+            both = new.join(old, self.keys, "full_outer")
+            changed = both.where(
+                F.col("_old").isNull() | F.col("_new").isNull() | (F.col("_old") != F.col("_new"))
+            ).select(
+                *self.keys,
+                *[F.col(f"_new.{c}").alias(c) for c in values],
+                F.col("_new").isNull().alias("_deleted"),
+            )
+        append_updates(changed, batch_id, self.updates_dir)
+        if self.snapshot:
+            current = self.current(spark)
+            if current is not None:
+                current.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
+                    "snapshot_at", F.current_timestamp()
+                ).write.parquet(f"{self.snapshots_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def run_view(
+    stream: DataFrame,
+    view: IncrementalView,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+):
+    """Start ``view`` over ``stream``; ``trigger`` defaults to processing what is available, then stopping."""
+    writer = stream.writeStream.foreachBatch(view).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.start()
