@@ -82,7 +82,8 @@ class IncrementalView:
         fresh_answer = self.answer(rows)
         values = [c for c in fresh_answer.columns if c not in self.keys]
         new = fresh_answer.select(*self.keys, F.struct(*values).alias("_new"))
-        previous = self.current(spark)
+        # A fresh query's first batch has nothing to compare with.
+        previous = None if batch_id == 0 else self.current(spark)
         if previous is None:
             changed = new.select(*self.keys, "_new.*", F.lit(False).alias("_deleted"))
         else:
