@@ -10,10 +10,10 @@ are bucketed scans over positions, so a long sequence spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, prefix_scan
+from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, with_bucket
 from logloom.sources.sinks import stage
 from logloom.sources.tables import distinct_records
 
@@ -24,18 +24,49 @@ def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
         "log_id", "seq", "line", F.length("line").cast("bigint").alias("n")
     )
     offsets = prefix_scan(lines, ["log_id"], ["seq"], [Scan("offset", "sum", F.col("n"), inclusive=False)], bucket_width)
-    exploded = offsets.select("log_id", "offset", F.posexplode(F.split(F.col("line"), "", -1)).alias("i", "symbol"))
+    # split("", "") is [""], so an empty line must not be exploded at all
+    symbols = F.when(F.col("n") > 0, F.split(F.col("line"), "", -1))
+    exploded = offsets.select("log_id", "offset", F.posexplode(symbols).alias("i", "symbol"))
     return exploded.select("log_id", (F.col("offset") + F.col("i")).cast("bigint").alias("pos"), "symbol")
 
 
 def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``run``: the length of the longest all-different run ending at each position."""
-    prev = prefix_scan(
-        positions, ["log_id", "symbol"], ["pos"], [Scan("prev", "max", F.col("pos"), inclusive=False)], bucket_width
-    ).drop(BUCKET)
-    prev = prev.withColumn("prev", F.coalesce(F.col("prev"), F.lit(-1).cast("bigint")))
-    blocked = prefix_scan(prev, ["log_id"], ["pos"], [Scan("blocked", "max", F.col("prev"))], bucket_width).drop(BUCKET)
-    return blocked.select("log_id", "pos", "symbol", (F.col("pos") - F.col("blocked")).cast("int").alias("run"))
+    """Add ``run``: the length of the longest all-different run ending at each position.
+
+    Positions are shuffled once, by (log, bucket of ``bucket_width``
+    positions).  Inside a bucket ``prev`` is a lag per symbol; the first
+    occurrence of a symbol in a bucket takes the symbol's last position in
+    earlier buckets, and the running maximum of ``prev`` starts from the
+    largest ``prev`` of earlier buckets.  Both carried values come from small
+    per-(log, bucket, symbol) and per-(log, bucket) tables, so the positions
+    themselves never move again.
+    """
+    # Stating the join keys' not-null condition here keeps the two branches that
+    # read ``rows`` identical, so they share one shuffle.
+    rows = with_bucket(positions, "pos", bucket_width)
+    rows = clustered(rows.where(F.col("log_id").isNotNull() & F.col(BUCKET).isNotNull()), ["log_id"])
+    same_symbol = Window.partitionBy("log_id", BUCKET, "symbol").orderBy("pos")
+    local = rows.withColumn("_local_prev", F.lag("pos").over(same_symbol))
+
+    per_symbol = local.groupBy("log_id", BUCKET, "symbol").agg(
+        F.max("pos").alias("_last"), F.max("_local_prev").alias("_local_max")
+    )
+    earlier_buckets = Window.partitionBy("log_id", "symbol").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_symbol = per_symbol.withColumn("_carried", F.max("_last").over(earlier_buckets))
+    per_bucket = per_symbol.groupBy("log_id", BUCKET).agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("_carried").isNotNull(), F.struct("symbol", "_carried")))
+        ).alias("_carry"),
+        F.greatest(F.max("_local_max"), F.max("_carried")).alias("_bucket_max"),
+    )
+    before = Window.partitionBy("log_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_blocked_before", F.max("_bucket_max").over(before)).drop("_bucket_max")
+
+    prev = F.coalesce(F.col("_local_prev"), F.try_element_at(F.col("_carry"), F.col("symbol")), F.lit(-1).cast("bigint"))
+    upto = Window.partitionBy("log_id", BUCKET).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    blocked = F.greatest(F.max("_prev").over(upto), F.coalesce(F.col("_blocked_before"), F.lit(-1).cast("bigint")))
+    joined = local.join(per_bucket, ["log_id", BUCKET], "left").withColumn("_prev", prev)
+    return joined.select("log_id", "pos", "symbol", (F.col("pos") - blocked).cast("int").alias("run"))
 
 
 def runs(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

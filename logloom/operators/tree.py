@@ -18,7 +18,7 @@ every path prefix with one partial-then-final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import after_first_space, space_tokens, strict_int64
@@ -66,10 +66,29 @@ def classified(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Dat
 
 
 def with_depth(lines: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``depth``: the number of open directories after each line."""
-    walked = prefix_scan(lines, ["log_id"], ["seq"], [Scan("_s", "sum", F.col("step"))], bucket_width, bucketed=True)
-    lowest = prefix_scan(walked, ["log_id"], ["seq"], [Scan("_m", "min", F.col("_s"))], bucket_width, bucketed=True)
-    return lowest.withColumn("depth", (F.col("_s") - F.least(F.lit(0), F.col("_m"))).cast("int")).drop("_s", "_m")
+    """Add ``depth``: the number of open directories after each line.
+
+    ``lines`` must come from :func:`classified` (clustered by log and bucket).
+    With ``s`` the running sum of steps and ``m`` the running minimum of ``s``,
+    the depth is ``s - least(0, m)``.  Both are found in one bucketed pass:
+    inside a bucket they are windows over the bucket's own steps; a bucket
+    carries in ``S``, the sum of all earlier steps, and ``M``, the lowest
+    running sum reached in earlier buckets, which come from a table with one
+    row per bucket (``M`` of bucket ``k`` is the minimum over earlier buckets
+    ``j`` of ``S_j`` plus the lowest running sum inside ``j``).
+    """
+    part = ["log_id", BUCKET]
+    upto = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    walked = lines.withColumn("_ws", F.sum("step").over(upto))
+    walked = walked.withColumn("_wm", F.min("_ws").over(upto))
+    per_bucket = walked.groupBy(*part).agg(F.sum("step").alias("_total"), F.min("_ws").alias("_low"))
+    earlier = Window.partitionBy("log_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_S", F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast("bigint")))
+    per_bucket = per_bucket.withColumn("_M", F.min(F.col("_S") + F.col("_low")).over(earlier)).select(*part, "_S", "_M")
+    joined = walked.join(per_bucket, part, "left")
+    s = F.col("_S") + F.col("_ws")
+    m = F.least(F.col("_M"), F.col("_S") + F.col("_wm"))
+    return joined.withColumn("depth", (s - F.least(F.lit(0), m)).cast("int")).drop("_ws", "_wm", "_S", "_M")
 
 
 def resolve_paths(depths: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:

@@ -55,6 +55,37 @@ def test_examples(spark, width):
         assert prof[f"e{i}"] == brute_profile(text)
 
 
+def _brute_runs(text):
+    """Run length ending at every position, by a plain walk."""
+    last, start, out = {}, 0, []
+    for p, ch in enumerate(text):
+        if ch in last and last[ch] >= start:
+            start = last[ch] + 1
+        last[ch] = p
+        out.append(p - start + 1)
+    return out
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 7, 1 << 16])
+def test_run_lengths_random_across_buckets(spark, width):
+    import random
+
+    rng = random.Random(width)
+    seqs = {}
+    for k in range(12):
+        # small alphabets repeat symbols often; lines of length 0 are empty records
+        alphabet = "abcdefghijklmnop"[: rng.randint(1, 16)]
+        seqs[f"r{k}"] = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(rng.randint(1, 6))]
+    runs_df = run_lengths(symbol_positions(_logs(spark, seqs), width), width)
+    got = {}
+    for r in runs_df.collect():
+        got.setdefault(r.log_id, {})[r.pos] = r.run
+    for k, lines in seqs.items():
+        want = _brute_runs("".join(lines))
+        assert [got.get(k, {}).get(p) for p in range(len(want))] == want, k
+        assert len(got.get(k, {})) == len(want)
+
+
 def _sequences(tables_dir):
     df = pd.read_parquet(f"{tables_dir}/signal_logs.parquet")
     df = df[df["line"].notna()].drop_duplicates(["log_id", "seq"]).sort_values(["log_id", "seq"])
