@@ -76,6 +76,14 @@ def pack_triple_common_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_log
 
 
+def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str]]:
+    """The result board's pack answers: half and group rank sums."""
+    return [
+        ("pack_half_common_rank", pack_half_common_rank(spark, tables_dir), "rank_sum"),
+        ("pack_triple_common_rank", pack_triple_common_rank(spark, tables_dir), "rank_sum"),
+    ]
+
+
 def pack_late_records(
     spark: SparkSession, tables_dir: str, *, grace_seconds: float = 1.0, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:

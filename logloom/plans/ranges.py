@@ -68,6 +68,12 @@ def range_overlapping_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pair_counts(_typed(spark, tables_dir)).select("log_id", "overlapping", "pairs", "rejected")
 
 
+def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str]]:
+    """The result board's range answers: both pair counts from one aggregate."""
+    counts = _pair_counts(_typed(spark, tables_dir))
+    return [("range_contained_pairs", counts, "contained"), ("range_overlapping_pairs", counts, "overlapping")]
+
+
 def range_shared_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed pair, the sizes of both ranges and of their intersection."""
     t = _typed(spark, tables_dir).where("valid")

@@ -51,30 +51,26 @@ def text_log_scan(spark: SparkSession, folder: str, *, results_root: str | None
 
 
 def result_board(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
-    """Every per-log answer of the fourteen log jobs, merged into one keyed results table."""
+    """Every per-log answer of the fourteen log jobs, merged into one keyed results table.
+
+    Answers that share an intermediate (tally groups, scored rounds, pair
+    counts, ledger replay, signal run lengths, directory totals) are taken
+    from one computation of it.
+    """
     from logloom.plans import packs, ranges, rounds, shell, signal, tally, yard
 
     answers = [
-        ("session_max_total", tally.session_max_total, "max_total"),
-        ("session_top3_total", tally.session_top3_total, "top3_total"),
-        ("round_score_by_action", rounds.round_score_by_action, "total_score"),
-        ("round_score_by_outcome", rounds.round_score_by_outcome, "total_score"),
-        ("pack_half_common_rank", packs.pack_half_common_rank, "rank_sum"),
-        ("pack_triple_common_rank", packs.pack_triple_common_rank, "rank_sum"),
-        ("range_contained_pairs", ranges.range_contained_pairs, "contained"),
-        ("range_overlapping_pairs", ranges.range_overlapping_pairs, "overlapping"),
-        ("yard_tops_single_moves", yard.yard_tops_single_moves, "tops"),
-        ("yard_tops_block_moves", yard.yard_tops_block_moves, "tops"),
-        ("signal_marker_4", signal.signal_marker_4, "marker"),
-        ("signal_marker_14", signal.signal_marker_14, "marker"),
-        ("tree_small_dirs_total", shell.tree_small_dirs_total, "small_sum"),
-        ("tree_dir_to_delete", shell.tree_dir_to_delete, "delete_total"),
+        *tally.board_answers(spark, tables_dir),
+        *rounds.board_answers(spark, tables_dir),
+        *packs.board_answers(spark, tables_dir),
+        *ranges.board_answers(spark, tables_dir),
+        *yard.board_answers(spark, tables_dir),
+        *signal.board_answers(spark, tables_dir),
+        *shell.board_answers(spark, tables_dir),
     ]
     parts = [
-        job(spark, tables_dir).select(
-            "log_id", F.lit(name).alias("answer"), F.col(column).cast("string").alias("value")
-        )
-        for name, job, column in answers
+        df.select("log_id", F.lit(name).alias("answer"), F.col(column).cast("string").alias("value"))
+        for name, df, column in answers
     ]
     board = parts[0]
     for p in parts[1:]:

@@ -68,6 +68,16 @@ def round_score_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_log_score(scored, "points")
 
 
+def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str]]:
+    """The result board's round answers: both readings of the code scored in one pass."""
+    scored = scored_rounds(spark, tables_dir)
+    per_log = scored.groupBy("log_id").agg(
+        F.coalesce(F.sum("action_points"), F.lit(0)).cast("bigint").alias("by_action"),
+        F.coalesce(F.sum("outcome_points"), F.lit(0)).cast("bigint").alias("by_outcome"),
+    )
+    return [("round_score_by_action", per_log, "by_action"), ("round_score_by_outcome", per_log, "by_outcome")]
+
+
 def round_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round log, wins, draws, losses and unscored rounds when the code is the action."""
     rounds = parse_rounds(read_log(spark, tables_dir, TABLE))

@@ -14,7 +14,7 @@ from logloom.operators.tree import (
     transcript,
 )
 from logloom.sources.locations import job_dir, run_id
-from logloom.sources.sinks import publish
+from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import distinct_records, read_log
 
 TABLE = "shell_logs"
@@ -66,6 +66,17 @@ def dir_to_delete(totals: DataFrame, disk: int = DISK_SIZE, needed: int = SPACE_
     return root.join(best, "log_id", "left").select("log_id", "root_total", "need", "delete_total")
 
 
+def board_answers(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> list[tuple[str, DataFrame, str]]:
+    """The result board's tree answers from one set of directory totals."""
+    totals = stage(shell_dir_totals(spark, tables_dir, bucket_width=bucket_width), "tree_board_totals")
+    return [
+        ("tree_small_dirs_total", small_dirs(totals), "small_sum"),
+        ("tree_dir_to_delete", dir_to_delete(totals), "delete_total"),
+    ]
+
+
 def tree_small_dirs_total(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, results_root: str | None = None
 ) -> DataFrame:

@@ -23,6 +23,17 @@ def _runs(spark: SparkSession, tables_dir: str, bucket_width: int) -> DataFrame:
     return runs(read_log(spark, tables_dir, TABLE), bucket_width)
 
 
+def board_answers(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> list[tuple[str, DataFrame, str]]:
+    """The result board's signal answers: both markers from one run-length pass."""
+    runs_df = _runs(spark, tables_dir, bucket_width)
+    return [
+        ("signal_marker_4", first_run_end(runs_df, 4), "marker"),
+        ("signal_marker_14", first_run_end(runs_df, 14), "marker"),
+    ]
+
+
 def signal_marker_4(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, results_root: str | None = None
 ) -> DataFrame:

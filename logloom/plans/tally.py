@@ -19,8 +19,8 @@ from logloom.operators.sessions import (
     rejected_per_log,
     typed_tally,
 )
-from logloom.operators.topk import global_top_k, top_k_list, top_k_per_key
-from logloom.sources.sinks import publish
+from logloom.operators.topk import global_top_k, top_k_list, top_k_per_key, top_k_total
+from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import read_log
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,17 @@ def session_top3_total(
     return publish(out, "session_top3_total", results_root)
 
 
+def board_answers(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> list[tuple[str, DataFrame, str]]:
+    """The result board's tally answers (largest and top-three totals) from one pass over the groups."""
+    _, groups = _groups(spark, tables_dir, bucket_width)
+    groups = stage(groups.select("log_id", "total"), "tally_board_groups")
+    largest = groups.groupBy("log_id").agg(F.max("total").alias("max_total"))
+    top3 = top_k_total(groups, ["log_id"], "total", 3, out="top3_total")
+    return [("session_max_total", largest, "max_total"), ("session_top3_total", top3, "top3_total")]
+
+
 def session_top3_list(
     spark: SparkSession, tables_dir: str, *, k: int = 3, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from logloom.operators.ledger import (
     short_moves,
     tops,
 )
-from logloom.sources.sinks import publish
+from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import read_log
 
 log = logging.getLogger(__name__)
@@ -73,6 +73,19 @@ def yard_tops_block_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tops(spark, tables_dir, "block_items")
 
 
+def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str]]:
+    """The result board's ledger answers: tops after both replays, from one replay pass."""
+    layout, final = _final(spark, tables_dir)
+    final = stage(final, "yard_board_final")
+    per_log = layout.select("log_id")
+    for items, out in (("single_items", "single_tops"), ("block_items", "block_tops")):
+        per_log = per_log.join(tops(final, items).withColumnRenamed("tops", out), "log_id", "left")
+    per_log = per_log.select(
+        "log_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("single_tops", "block_tops")]
+    )
+    return [("yard_tops_single_moves", per_log, "single_tops"), ("yard_tops_block_moves", per_log, "block_tops")]
+
+
 def yard_final_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ledger and list, the final contents after both replays, bottom first."""
     _, final = _final(spark, tables_dir)

@@ -87,3 +87,34 @@ def test_result_board_merges(spark, sf_small, tmp_path):
     assert again.count() == n
     answers = {r.answer for r in again.select("answer").distinct().collect()}
     assert "session_max_total" in answers and "tree_dir_to_delete" in answers
+
+
+def test_result_board_equals_each_job(spark, tables, tmp_path):
+    sf_small = tables
+    from logloom.plans import packs, ranges, rounds, shell, signal, tally, yard
+
+    root = str(tmp_path / "results")
+    jobs = {
+        "session_max_total": (lambda: tally.session_max_total(spark, sf_small, results_root=root), "max_total"),
+        "session_top3_total": (lambda: tally.session_top3_total(spark, sf_small, results_root=root), "top3_total"),
+        "round_score_by_action": (lambda: rounds.round_score_by_action(spark, sf_small, results_root=root), "total_score"),
+        "round_score_by_outcome": (lambda: rounds.round_score_by_outcome(spark, sf_small), "total_score"),
+        "pack_half_common_rank": (lambda: packs.pack_half_common_rank(spark, sf_small), "rank_sum"),
+        "pack_triple_common_rank": (lambda: packs.pack_triple_common_rank(spark, sf_small), "rank_sum"),
+        "range_contained_pairs": (lambda: ranges.range_contained_pairs(spark, sf_small, results_root=root), "contained"),
+        "range_overlapping_pairs": (lambda: ranges.range_overlapping_pairs(spark, sf_small), "overlapping"),
+        "yard_tops_single_moves": (lambda: yard.yard_tops_single_moves(spark, sf_small, results_root=root), "tops"),
+        "yard_tops_block_moves": (lambda: yard.yard_tops_block_moves(spark, sf_small), "tops"),
+        "signal_marker_4": (lambda: signal.signal_marker_4(spark, sf_small, results_root=root), "marker"),
+        "signal_marker_14": (lambda: signal.signal_marker_14(spark, sf_small), "marker"),
+        "tree_small_dirs_total": (lambda: shell.tree_small_dirs_total(spark, sf_small, results_root=root), "small_sum"),
+        "tree_dir_to_delete": (lambda: shell.tree_dir_to_delete(spark, sf_small, results_root=root), "delete_total"),
+    }
+    want = set()
+    for name, (job, column) in jobs.items():
+        for r in job().select("log_id", column).collect():
+            if r[column] is not None:
+                want.add((r.log_id, name, str(r[column])))
+    board = records.result_board(spark, sf_small, results_root=root)
+    got = {(r.log_id, r.answer, r.value) for r in board.collect()}
+    assert got == want
