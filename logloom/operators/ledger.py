@@ -10,7 +10,7 @@ runs in a grouped pandas function, one ledger per group.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import token_count
@@ -195,11 +195,14 @@ def short_moves(lists: DataFrame, moves: DataFrame) -> DataFrame:
     return left.cogroup(right).applyInPandas(_short_moves, SHORT_SCHEMA)
 
 
-def tops(final_lists: DataFrame, items: str, out: str = "tops") -> DataFrame:
-    """Per ledger, the top item of each list in list order, empty lists skipped."""
+def top_items(items: str) -> Column:
+    """Aggregate: the top item of each list of a ledger in list order, empty lists skipped."""
     top = F.try_element_at(F.col(items), F.lit(-1))
-    return final_lists.groupBy("log_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("list_id", top.alias("t")))), lambda s: s["t"]), ""
-        ).alias(out)
+    return F.array_join(
+        F.transform(F.array_sort(F.collect_list(F.struct("list_id", top.alias("t")))), lambda s: s["t"]), ""
     )
+
+
+def tops(final_lists: DataFrame, items: str, out: str = "tops") -> DataFrame:
+    """Per ledger, the top item of each list in list order, empty lists skipped."""
+    return final_lists.groupBy("log_id").agg(top_items(items).alias(out))

@@ -15,9 +15,9 @@ from logloom.operators.ledger import (
     ledger_moves,
     replay,
     short_moves,
-    tops,
+    top_items,
 )
-from logloom.sources.sinks import publish, stage
+from logloom.sources.sinks import publish
 from logloom.sources.tables import read_log
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def _final(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _tops(spark: SparkSession, tables_dir: str, items: str) -> DataFrame:
     layout, final = _final(spark, tables_dir)
-    per_log = tops(final, items).join(final.groupBy("log_id").agg(F.max("applied").alias("applied")), "log_id")
+    per_log = final.groupBy("log_id").agg(top_items(items).alias("tops"), F.max("applied").alias("applied"))
     return layout.join(per_log, "log_id", "left").select(
         "log_id",
         F.coalesce(F.col("tops"), F.lit("")).alias("tops"),
@@ -76,11 +76,10 @@ def yard_tops_block_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str]]:
     """The result board's ledger answers: tops after both replays, from one replay pass."""
     layout, final = _final(spark, tables_dir)
-    final = stage(final, "yard_board_final")
-    per_log = layout.select("log_id")
-    for items, out in (("single_items", "single_tops"), ("block_items", "block_tops")):
-        per_log = per_log.join(tops(final, items).withColumnRenamed("tops", out), "log_id", "left")
-    per_log = per_log.select(
+    both = final.groupBy("log_id").agg(
+        top_items("single_items").alias("single_tops"), top_items("block_items").alias("block_tops")
+    )
+    per_log = layout.select("log_id").join(both, "log_id", "left").select(
         "log_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("single_tops", "block_tops")]
     )
     return [("yard_tops_single_moves", per_log, "single_tops"), ("yard_tops_block_moves", per_log, "block_tops")]
