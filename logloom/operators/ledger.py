@@ -4,7 +4,7 @@ A ledger log starts with a drawing of numbered lists (top row first; list i has
 its item at 0-based character ``4i-3``), then a row of list numbers, an empty
 line, and moves ``move N from S to D``.  Parsing is done with column
 expressions; only the replay, a fold over one ledger's moves in ``seq`` order,
-runs in a grouped pandas function, one ledger per group.
+runs in pandas, streaming each task's sorted ledgers batch by batch.
 """
 
 from __future__ import annotations
@@ -118,81 +118,135 @@ def ledger_moves(recs: DataFrame, layout: DataFrame) -> DataFrame:
 
 REPLAY_SCHEMA = "log_id string, list_id int, single_items array<string>, block_items array<string>, applied bigint"
 SHORT_SCHEMA = "log_id string, seq bigint"
+LIST_EVENT, MOVE_EVENT = 0, 1
 
 
-def _replay_one(lists: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    log_id = lists["log_id"].iloc[0]
-    order = lists.sort_values("list_id")
-    ids = [int(i) for i in order["list_id"]]
-    single = {i: list(items) for i, items in zip(ids, order["items"])}
-    block = {i: list(items) for i, items in zip(ids, order["items"])}
-    applied = 0
-    for n, src, dst in moves.sort_values("seq")[["n", "src", "dst"]].itertuples(index=False):
-        src, dst = int(src), int(dst)
-        applied += 1
-        take = min(int(n), len(single[src]))
-        if take == 0 or src == dst:
-            continue
-        moved = single[src][-take:]
-        del single[src][-take:]
-        single[dst].extend(reversed(moved))
-        moved = block[src][-take:]
-        del block[src][-take:]
-        block[dst].extend(moved)
-    return pd.DataFrame(
-        {
-            "log_id": log_id,
-            "list_id": ids,
-            "single_items": [single[i] for i in ids],
-            "block_items": [block[i] for i in ids],
-            "applied": applied,
-        }
-    )
-
-
-def _replay_group(lists: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    if lists.empty:
-        return pd.DataFrame(columns=["log_id", "list_id", "single_items", "block_items", "applied"])
-    return _replay_one(lists, moves)
+def _ledger_events(lists: DataFrame, moves: DataFrame) -> DataFrame:
+    """Lists then valid moves of each ledger as one stream, clustered by ledger and sorted.
 
+    ``kind`` puts a ledger's lists (by ``list_id``) before its moves (by
+    ``seq``).  The sort runs inside each partition and spills to disk, so a
+    huge ledger streams through its task instead of being held in memory.
+    """
+    no_int = F.lit(None).cast("bigint")
+    lists_part = lists.select(
+        "log_id", F.lit(LIST_EVENT).alias("kind"), F.col("list_id").cast("bigint").alias("pos"), "items",
+        no_int.alias("n"), no_int.alias("src"), no_int.alias("dst"),
+    )
+    moves_part = moves.where("valid").select(
+        "log_id", F.lit(MOVE_EVENT).alias("kind"), F.col("seq").alias("pos"),
+        F.lit(None).cast("array<string>").alias("items"), "n", "src", "dst",
+    )
+    events = lists_part.unionByName(moves_part)
+    return events.repartition("log_id").sortWithinPartitions("log_id", "kind", "pos")
 
-def _short_moves(lists: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    if lists.empty or moves.empty:
-        return pd.DataFrame({"log_id": pd.Series(dtype=str), "seq": pd.Series(dtype="int64")})
-    sizes = {int(i): len(items) for i, items in zip(lists["list_id"], lists["items"])}
-    short = []
-    for seq, n, src, dst in moves.sort_values("seq")[["seq", "n", "src", "dst"]].itertuples(index=False):
-        src, dst = int(src), int(dst)
-        take = min(int(n), sizes[src])
-        if int(n) > sizes[src]:
-            short.append(int(seq))
-        sizes[src] -= take
-        sizes[dst] += take
-    return pd.DataFrame({"log_id": lists["log_id"].iloc[0], "seq": pd.Series(short, dtype="int64")})
 
+def _fold_ledgers(batches, start, step, finish, columns):
+    """Fold each ledger's sorted events with ``step``; ``finish`` adds its output rows.
 
-def _cogroup_sides(lists: DataFrame, moves: DataFrame):
-    # Both sides derive from one scan; fresh aliases keep their grouping keys apart.
-    left = lists.select(F.col("log_id").alias("log_id"), "list_id", "items")
-    right = moves.where("valid").select(F.col("log_id").alias("log_id"), "seq", "n", "src", "dst")
-    return left.groupBy("log_id"), right.groupBy("log_id")
+    Only the current ledger's state and one batch of events are in memory.
+    """
+    out = {c: [] for c in columns}
+    current, state = None, None
+    for batch in batches:
+        for log_id, kind, pos, items, n, src, dst in batch.itertuples(index=False):
+            if log_id != current:
+                if current is not None:
+                    finish(current, state, out)
+                current, state = log_id, start()
+            step(state, kind, pos, items, n, src, dst)
+        if out[columns[0]]:
+            yield pd.DataFrame(out, columns=columns)
+            out = {c: [] for c in columns}
+    if current is not None:
+        finish(current, state, out)
+    if out[columns[0]]:
+        yield pd.DataFrame(out, columns=columns)
+
+
+def _replay_start():
+    return {"single": {}, "block": {}, "applied": 0}
+
+
+def _replay_step(state, kind, pos, items, n, src, dst):
+    single, block = state["single"], state["block"]
+    if kind == LIST_EVENT:
+        single[int(pos)] = list(items)
+        block[int(pos)] = list(items)
+        return
+    src, dst = int(src), int(dst)
+    if src not in single or dst not in single:
+        return
+    state["applied"] += 1
+    take = min(int(n), len(single[src]))
+    if take == 0 or src == dst:
+        return
+    moved = single[src][-take:]
+    del single[src][-take:]
+    single[dst].extend(reversed(moved))
+    moved = block[src][-take:]
+    del block[src][-take:]
+    block[dst].extend(moved)
+
+
+def _replay_finish(log_id, state, out):
+    for list_id in sorted(state["single"]):
+        out["log_id"].append(log_id)
+        out["list_id"].append(list_id)
+        out["single_items"].append(state["single"][list_id])
+        out["block_items"].append(state["block"][list_id])
+        out["applied"].append(state["applied"])
+
+
+def _short_start():
+    return {"sizes": {}, "short": []}
+
+
+def _short_step(state, kind, pos, items, n, src, dst):
+    sizes = state["sizes"]
+    if kind == LIST_EVENT:
+        sizes[int(pos)] = len(items)
+        return
+    src, dst = int(src), int(dst)
+    if src not in sizes or dst not in sizes:
+        return
+    take = min(int(n), sizes[src])
+    if int(n) > sizes[src]:
+        state["short"].append(int(pos))
+    sizes[src] -= take
+    sizes[dst] += take
+
+
+def _short_finish(log_id, state, out):
+    for seq in state["short"]:
+        out["log_id"].append(log_id)
+        out["seq"].append(seq)
 
 
 def replay(lists: DataFrame, moves: DataFrame) -> DataFrame:
     """Final lists of every ledger after its valid moves in ``seq`` order, both ways.
 
     ``single_items`` moves items one at a time (a block arrives reversed),
-    ``block_items`` moves each block whole.  Both are bottom first.  One group
-    holds one ledger's lists and moves.
+    ``block_items`` moves each block whole.  Both are bottom first.  A replay
+    is a fold over the ledger's moves in order: ledgers are spread over tasks,
+    and each task streams its ledgers' sorted moves with bounded memory.
     """
-    left, right = _cogroup_sides(lists, moves)
-    return left.cogroup(right).applyInPandas(_replay_group, REPLAY_SCHEMA)
+    columns = ["log_id", "list_id", "single_items", "block_items", "applied"]
+
+    def fold(batches):
+        yield from _fold_ledgers(batches, _replay_start, _replay_step, _replay_finish, columns)
+
+    return _ledger_events(lists, moves).mapInPandas(fold, REPLAY_SCHEMA)
 
 
 def short_moves(lists: DataFrame, moves: DataFrame) -> DataFrame:
     """Valid moves asking for more items than their source list holds at that point."""
-    left, right = _cogroup_sides(lists, moves)
-    return left.cogroup(right).applyInPandas(_short_moves, SHORT_SCHEMA)
+    columns = ["log_id", "seq"]
+
+    def fold(batches):
+        yield from _fold_ledgers(batches, _short_start, _short_step, _short_finish, columns)
+
+    return _ledger_events(lists, moves).mapInPandas(fold, SHORT_SCHEMA)
 
 
 def top_items(items: str) -> Column:

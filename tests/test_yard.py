@@ -3,6 +3,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logloom.operators.ledger import initial_lists, ledger_layout, ledger_moves, replay, tops
@@ -65,7 +67,19 @@ def _brute(lines):
     return single, block
 
 
-def test_replay_matches_brute_force(spark):
+@pytest.mark.parametrize("batch_rows", [None, 3])
+def test_replay_matches_brute_force(spark, batch_rows):
+    # With 3-row batches a ledger's lists and moves span many batches of the fold.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if batch_rows:
+        spark.conf.set(key, str(batch_rows))
+    try:
+        _check_random_ledgers(spark)
+    finally:
+        spark.conf.unset(key)
+
+
+def _check_random_ledgers(spark):
     rnd = random.Random(3)
     logs = {}
     for j in range(4):
