@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import token_count
+from logloom.sources.sinks import stage
 from logloom.sources.tables import distinct_records
 
 MOVE_PATTERN = r"\Amove ([0-9]+) from ([0-9]+) to ([0-9]+)\z"
@@ -34,7 +35,9 @@ def ledger_layout(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_n.seq").alias("numbers_seq"),
         F.coalesce(token_count(F.col("_n.line")), F.lit(0)).cast("int").alias("k"),
     )
-    return recs, layout
+    # One row per ledger, joined by every later step: written once instead of
+    # being recomputed (two passes over the records) inside each of them.
+    return recs, stage(layout, "ledger_layout")
 
 
 def parse_move(line):

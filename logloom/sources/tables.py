@@ -40,5 +40,14 @@ def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, keys: tuple[str, ...] = ("log_id", "seq")) -> DataFrame:
-    """One row per record: redelivered copies collapse to one."""
-    return df.dropDuplicates(list(keys))
+    """One row per record: redelivered copies collapse to one.
+
+    The record keys are never null in a log table; saying so here lets every
+    join on them infer nothing new, so plans that read the records several
+    times share one de-duplicating shuffle.
+    """
+    present = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        present = c if present is None else present & c
+    return df.where(present).dropDuplicates(list(keys))
