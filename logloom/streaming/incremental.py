@@ -28,7 +28,11 @@ from logloom.streaming.sources import append_updates, latest_values, read_folder
 
 
 class IncrementalView:
-    """A keyed answer over records with ``group`` (default ``log_id``) and ``record_keys``."""
+    """A keyed answer over records with ``group`` (default ``log_id``) and ``record_keys``.
+
+    ``answer`` receives every kept row of the touched groups, copies of a
+    record included, and must count each record once.
+    """
 
     def __init__(
         self,
@@ -78,7 +82,9 @@ class IncrementalView:
         fresh = batch.dropDuplicates(self.record_keys)
         fresh.write.parquet(f"{self.rows_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
         touched = fresh.select(self.group).distinct()
-        rows = self.rows(spark).join(touched, self.group, "left_semi")
+        # Answers collapse copies of a record themselves (in the same shuffle as
+        # their ordered scans), so the kept rows are passed on as written.
+        rows = read_folder(spark, self.rows_dir).join(touched, self.group, "left_semi")
         fresh_answer = self.answer(rows)
         values = [c for c in fresh_answer.columns if c not in self.keys]
         new = fresh_answer.select(*self.keys, F.struct(*values).alias("_new"))
