@@ -114,6 +114,9 @@ def resolve_paths(depths: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -
         F.lit("probe").alias("role"),
     )
     events = enters.unionByName(ancestors).unionByName(probes)
+    # log, level and seq are never null here; stating it keeps the scan's two
+    # reads of ``events`` identical, so they share one shuffle.
+    events = events.where(F.col("log_id").isNotNull() & F.col("level").isNotNull() & F.col("seq").isNotNull())
     open_dir = F.when(F.col("role") == "enter", F.struct(F.col("seq").alias("at"), F.col("name").alias("name")))
     scanned = stage(
         prefix_scan(events, ["log_id", "level"], ["seq"], [Scan("open", "last", open_dir)], bucket_width).drop(BUCKET),
