@@ -16,7 +16,6 @@ from logloom.operators.sessions import (
     KIND_VALUE,
     group_totals,
     number_groups,
-    rejected_per_log,
     typed_tally,
 )
 from logloom.operators.topk import global_top_k, top_k_list, top_k_per_key, top_k_total
@@ -39,11 +38,32 @@ def session_group_totals(spark: SparkSession, tables_dir: str, *, bucket_width:
     return _groups(spark, tables_dir, bucket_width)[1]
 
 
-def _per_log_stats(typed: DataFrame, groups: DataFrame) -> DataFrame:
-    stats = groups.groupBy("log_id").agg(
-        F.max("total").alias("max_total"), F.count("*").cast("bigint").alias("n_groups")
+def _group_table(spark: SparkSession, tables_dir: str, bucket_width: int, name: str) -> DataFrame:
+    """Per (log, group): total, value count and rejected lines, written once.
+
+    Rejected lines are counted in the same aggregate that sums the groups, and
+    the total is observed while the table is written, so validating costs no
+    extra pass over the records.  A row without values is not a group.
+    """
+    numbered = number_groups(typed_tally(read_log(spark, tables_dir, TABLE), bucket_width), bucket_width)
+    is_value = F.col("kind") == KIND_VALUE
+    per_group = numbered.groupBy("log_id", "group_no").agg(
+        F.sum(F.when(is_value, F.col("amount"))).cast("bigint").alias("total"),
+        F.count_if(is_value).cast("bigint").alias("n_values"),
+        F.count_if(F.col("kind") == KIND_REJECTED).cast("bigint").alias("rejected"),
     )
-    return stats.join(rejected_per_log(typed), "log_id", "left")
+    seen = Observation(f"{name}_rejected")
+    table = stage(per_group.observe(seen, F.sum("rejected").alias("rejected_lines")), name)
+    log.info("%s: %s rejected tally lines", name, seen.get.get("rejected_lines"))
+    return table
+
+
+def _per_log_stats(table: DataFrame) -> DataFrame:
+    return table.groupBy("log_id").agg(
+        F.max(F.when(F.col("n_values") > 0, F.col("total"))).alias("max_total"),
+        F.count_if(F.col("n_values") > 0).cast("bigint").alias("n_groups"),
+        F.sum("rejected").cast("bigint").alias("rejected"),
+    ).where(F.col("n_groups") > 0)
 
 
 def session_max_total(
@@ -54,8 +74,8 @@ def session_max_total(
     results_root: str | None = None,
 ) -> DataFrame:
     """Per tally log, the largest group total, the number of groups and of rejected lines."""
-    typed, groups = _groups(spark, tables_dir, bucket_width)
-    out = _per_log_stats(typed, groups).select("log_id", "max_total", "n_groups", "rejected")
+    table = _group_table(spark, tables_dir, bucket_width, "tally_max_groups")
+    out = _per_log_stats(table).select("log_id", "max_total", "n_groups", "rejected")
     return publish(out, "session_max_total", results_root)
 
 
@@ -68,13 +88,11 @@ def session_top3_total(
     results_root: str | None = None,
 ) -> DataFrame:
     """Per tally log, the sum of its k largest group totals (ties take separate places)."""
-    typed, groups = _groups(spark, tables_dir, bucket_width)
+    groups = _group_table(spark, tables_dir, bucket_width, "tally_top_groups").where(F.col("n_values") > 0)
     top = top_k_per_key(groups, ["log_id"], "total", k).groupBy("log_id").agg(
         F.sum("total").cast("bigint").alias("top3_total")
     )
     counts = groups.groupBy("log_id").agg(F.count("*").cast("bigint").alias("n_groups"))
-    rejected = typed.where(F.col("kind") == KIND_REJECTED).groupBy("log_id").count()
-    log.info("rejected tally lines per log: %s logs with rejects", rejected.count())
     out = top.join(counts, "log_id").select("log_id", "top3_total", "n_groups")
     return publish(out, "session_top3_total", results_root)
 
