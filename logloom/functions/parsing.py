@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 # An optionally signed ASCII decimal integer and nothing else.
 INT64_PATTERN = r"\A[+-]?[0-9]+\z"
-# ASCII digits only (no sign).
-DIGITS_PATTERN = r"\A[0-9]+\z"
-# One ASCII letter.
-ASCII_LETTER_PATTERN = "[A-Za-z]"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,11 +25,6 @@ def strict_int64(c: Column | str) -> Column:
     return F.when(c.rlike(INT64_PATTERN), c.try_cast("bigint"))
 
 
-def is_int64(c: Column | str) -> Column:
-    """True when the string is an optionally signed 64-bit decimal integer."""
-    return strict_int64(c).isNotNull()
-
-
 def first_token(c: Column | str) -> Column:
     """Text before the first space, or the whole string when it has none."""
     return F.substring_index(_col(c), " ", 1)

@@ -75,16 +75,17 @@ def union_size(
 
     Ranges are ordered by ``(lo, hi)``; each adds the integers above the largest
     ``hi`` of the ranges before it: ``max(0, hi - max(lo - 1, hi_before))``.
-    Equal ranges may come in any order, as the later copy adds nothing.
-    The running maximum is a bucketed scan on ``lo``, so a key with many ranges
-    spreads over many tasks.  ``lo`` must be non-negative.
+    Of ranges with equal ``lo`` only the widest can add anything, so they are
+    reduced to it before the shuffle; the scan then holds each ``lo`` of a key once.
+    ``lo`` must be non-negative.
     """
-    ordered = ranges.where(F.col("lo") <= F.col("hi"))
+    widest = ranges.where(F.col("lo") <= F.col("hi")).groupBy(*keys, "lo")
+    ordered = widest.agg(F.max("hi").alias("hi"), F.count(F.lit(1)).alias("_n"))
     scanned = prefix_scan(
         ordered, keys, ["lo", "hi"], [Scan("_hi_before", "max", F.col("hi"), inclusive=False)], bucket_width
     )
     start = F.greatest(F.col("lo") - 1, F.coalesce(F.col("_hi_before"), F.col("lo") - 1))
     added = F.greatest(F.col("hi") - start, F.lit(0))
     return scanned.groupBy(*keys).agg(
-        F.sum(added).cast("bigint").alias("covered"), F.count(F.lit(1)).cast("bigint").alias("ranges")
+        F.sum(added).cast("bigint").alias("covered"), F.sum("_n").cast("bigint").alias("ranges")
     )

@@ -37,8 +37,15 @@ def with_bucket(df: DataFrame, order: str, width: int) -> DataFrame:
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition rows by ``keys`` plus the bucket, so scans, joins and
-    de-duplication keyed on a superset reuse one shuffle."""
-    return df.repartition(*keys, BUCKET)
+    de-duplication keyed on a superset reuse one shuffle.
+
+    Keys are never null.  Saying so before the shuffle keeps a later join on them from
+    adding that filter to one of its sides only, which would shuffle the rows twice.
+    """
+    present = F.col(BUCKET).isNotNull()
+    for key in keys:
+        present = present & F.col(key).isNotNull()
+    return df.where(present).repartition(*keys, BUCKET)
 
 
 def dedupe_clustered(df: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -5,24 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is joined by shuffle instead of broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is taken on the (small) rule table only, never on the data side.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def score_pairs(
     rounds: DataFrame, rules: DataFrame, left: list[str], right: list[str], points: str = "points"
 ) -> DataFrame:
     """Left-join ``rules`` on ``left`` = ``right`` columns; rounds without a rule get NULL points."""
     keyed = rules.select(*[F.col(r).alias(f"_rule_{i}") for i, r in enumerate(right)], F.col(points).alias("_points"))
-    keyed = bounded_broadcast(keyed)
     cond = None
     for i, col in enumerate(left):
         c = F.col(col) == F.col(f"_rule_{i}")

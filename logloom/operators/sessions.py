@@ -82,11 +82,6 @@ def tally_groups(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> D
     return group_totals(number_groups(typed_tally(logs, bucket_width), bucket_width))
 
 
-def rejected_per_log(typed: DataFrame) -> DataFrame:
-    """``log_id, rejected``: rejected lines per log (logs with none included)."""
-    return typed.groupBy("log_id").agg(F.count_if(F.col("kind") == KIND_REJECTED).cast("bigint").alias("rejected"))
-
-
 __all__ = [
     "BUCKET",
     "classify_tally",
@@ -94,5 +89,4 @@ __all__ = [
     "number_groups",
     "group_totals",
     "tally_groups",
-    "rejected_per_log",
 ]

@@ -22,7 +22,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
-    """Halves and letter sets of every pack line; lines that are not clean go to quarantine."""
+    """Halves and letter sets of every pack line; one table, parted into clean lines and quarantine by ``clean``."""
     lines = _lines(spark, tables_dir)
     n = F.length("line")
     left, right = half_letter_sets(F.col("line"))
@@ -35,9 +35,7 @@ def pack_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str
         F.array_sort(right).alias("right_items"),
         "line",
     )
-    written = publish(typed, "pack_typed_all", results_root)
-    publish(written.where(~F.col("clean")), "pack_quarantine", results_root)
-    return written
+    return publish(typed, "pack_typed", results_root, partition_by="clean")
 
 
 def pack_half_common_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

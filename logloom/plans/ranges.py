@@ -19,6 +19,8 @@ from logloom.sources.sinks import publish
 from logloom.sources.tables import distinct_records, read_log
 
 TABLE = "range_logs"
+#: Sections of a range that are expanded in one array.
+EXPAND_BLOCK = 1 << 16
 
 
 def typed_ranges(logs: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
-    """Typed range pairs: valid lines to a typed table, the rest to quarantine."""
+    """Typed range pairs: one table, parted into valid lines and quarantine by ``valid``."""
     t = _typed(spark, tables_dir)
     lo1, hi1, lo2, hi2 = (F.col(c) for c in ("lo1", "hi1", "lo2", "hi2"))
     out = t.select(
@@ -41,10 +43,7 @@ def range_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str
         F.when(F.col("valid"), lo2 > hi2).alias("empty2"),
         "line",
     )
-    written = publish(out, "range_typed_all", results_root)
-    accepted = publish(written.where("valid"), "range_typed", results_root)
-    rejected = publish(written.where(~F.col("valid")), "range_quarantine", results_root)
-    return accepted.unionByName(rejected)
+    return publish(out, "range_typed", results_root, partition_by="valid")
 
 
 def _pair_counts(t: DataFrame) -> DataFrame:
@@ -100,9 +99,11 @@ def range_section_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit(2).alias("side"), F.col("lo2").alias("lo"), F.col("hi2").alias("hi")),
     )
     per_side = t.select("log_id", "seq", F.inline(sides))
-    return per_side.select(
-        "log_id", "seq", F.col("side").cast("int"), F.explode(expand(F.col("lo"), F.col("hi"))).alias("section")
-    )
+    # A wide range is cut into blocks first, each of which is one array of sections.
+    starts = F.sequence("lo", "hi", F.lit(EXPAND_BLOCK))
+    blocks = per_side.where("lo <= hi").select("log_id", "seq", "side", "hi", F.explode(starts).alias("lo"))
+    last = F.least(F.col("hi"), F.col("lo") + (EXPAND_BLOCK - 1))
+    return blocks.select("log_id", "seq", F.col("side").cast("int"), F.explode(expand(F.col("lo"), last)).alias("section"))
 
 
 def range_union_coverage(

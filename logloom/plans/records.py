@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,10 @@ def record_envelope(
 ) -> DataFrame:
     """Keyed records with stable message ids and a line-number header, published idempotently."""
     records = envelope(distinct_records(read_log(spark, tables_dir, table)))
-    target = out_dir or job_dir(spark, "envelopes", table)
-    staged = publish(records, f"envelope_{table}")
-    publish_envelopes(staged, target)
-    return staged
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    target = out_dir or job_dir(spark, "envelopes", table, source)
+    publish_envelopes(records, target)
+    return spark.read.parquet(target).join(records.select("message_id"), "message_id", "left_semi")
 
 
 def text_log_scan(spark: SparkSession, folder: str, *, results_root: str | None = None) -> DataFrame:

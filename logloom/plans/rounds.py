@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import first_token, last_token
-from logloom.operators.rules import bounded_broadcast, score_pairs
+from logloom.operators.rules import score_pairs
 from logloom.sources.sinks import publish
 from logloom.sources.tables import distinct_records, read_log, read_table
 
@@ -81,7 +81,7 @@ def board_answers(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataF
 def round_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round log, wins, draws, losses and unscored rounds when the code is the action."""
     rounds = parse_rounds(read_log(spark, tables_dir, TABLE))
-    rules = bounded_broadcast(read_table(spark, tables_dir, RULES).select("opponent", "action", "outcome"))
+    rules = read_table(spark, tables_dir, RULES).select("opponent", "action", "outcome")
     joined = rounds.join(rules, (rounds.opponent == rules.opponent) & (rounds.code == rules.action), "left")
     return joined.groupBy("log_id").agg(
         F.count_if(F.col("outcome") == "win").cast("bigint").alias("wins"),
@@ -102,7 +102,7 @@ def round_score_all_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def round_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
-    """Strict round rows: valid ones to a typed table, the rest to quarantine."""
+    """Strict round rows: one table, parted into valid lines and quarantine by ``valid``."""
     rows = distinct_records(read_log(spark, tables_dir, TABLE).where(F.col("line").isNotNull()))
     valid = F.col("line").rlike(r"\A[ABC] [XYZ]\z")
     typed = rows.select(
@@ -113,10 +113,7 @@ def round_typed_parse(spark: SparkSession, tables_dir: str, *, results_root: str
         F.when(valid, F.substring("line", 3, 1)).alias("code"),
         "line",
     )
-    written = publish(typed, "round_typed_all", results_root)
-    accepted = publish(written.where("valid"), "round_typed", results_root)
-    rejected = publish(written.where(~F.col("valid")), "round_quarantine", results_root)
-    return accepted.unionByName(rejected)
+    return publish(typed, "round_typed", results_root, partition_by="valid")
 
 
 ROUNDS_SQL = r"""

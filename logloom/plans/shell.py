@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from logloom.sources.locations import job_dir, run_id
 from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import distinct_records, read_log
 
+log = logging.getLogger(__name__)
 TABLE = "shell_logs"
 # Directory sizes the tree answers are measured against.
 SMALL_DIR_LIMIT = 100_000
@@ -123,7 +126,7 @@ def route_branch(line) -> F.Column:
 def shell_line_routing(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Route lines to one output folder per branch; return line counts per log and branch.
 
-    Lines matching no branch are dropped; their count is observed while writing.
+    Lines matching no branch are dropped; their count is observed while writing and logged.
     """
     from pyspark.sql import Observation
 
@@ -133,6 +136,7 @@ def shell_line_routing(spark: SparkSession, tables_dir: str, *, output_root: str
     routed = routed.observe(obs, F.count_if(F.col("branch").isNull()).alias("dropped"))
     out = job_dir(spark, "routes", "shell_logs", f"run={run_id()}", root=output_root)
     routed.where(F.col("branch").isNotNull()).write.partitionBy("branch").parquet(out)
+    log.info("transcript lines that match no branch: %s", obs.get["dropped"])
     written = spark.read.parquet(out)
     return written.groupBy("log_id", "branch").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
 

@@ -149,7 +149,7 @@ def tally_typed_parse(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     results_root: str | None = None,
 ) -> DataFrame:
-    """Typed tally rows: values and markers go to a typed table, other lines to quarantine.
+    """Typed tally rows: one table, parted by ``kind`` into values, markers and rejected lines.
 
     Returns all distinct non-null records with their ``kind`` and ``amount``.
     """
@@ -163,11 +163,9 @@ def tally_typed_parse(
         F.count_if(F.col("kind") == KIND_MARKER).alias(KIND_MARKER),
         F.count_if(F.col("kind") == KIND_REJECTED).alias(KIND_REJECTED),
     )
-    written = publish(typed, "tally_typed_all", results_root)
+    written = publish(typed, "tally_typed", results_root, partition_by="kind")
     log.info("tally kinds: %s", obs.get)
-    accepted = publish(written.where(F.col("kind") != KIND_REJECTED), "tally_typed", results_root)
-    rejected = publish(written.where(F.col("kind") == KIND_REJECTED), "tally_quarantine", results_root)
-    return accepted.unionByName(rejected)
+    return written
 
 
 def tally_new_lows(spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -123,24 +123,29 @@ def lists_json(final: DataFrame, items: str) -> DataFrame:
 def read_lists_json(df: DataFrame, k: str = "k") -> DataFrame:
     """Read ``lists_json`` back into one array per list 1..k; a missing or null list reads as empty."""
     parsed = F.from_json(F.col("lists_json"), "map<string,array<string>>")
+    numbers = F.when(F.col(k) > 0, F.sequence(F.lit(1), F.col(k))).otherwise(F.array().cast("array<int>"))
     return df.select(
         "log_id",
+        "lists_json",
         F.transform(
-            F.sequence(F.lit(1), F.col(k)),
+            numbers,
             lambda i: F.coalesce(F.try_element_at(parsed, i.cast("string")), F.array().cast("array<string>")),
         ).alias("lists"),
     )
 
 
 def yard_state_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ledger, the final lists after block moves as one compact JSON document."""
+    """Per ledger, the final lists after block moves as one compact JSON document.
+
+    ``item_count`` counts the items of the arrays that are read back from the document.
+    """
     layout, final = _final(spark, tables_dir)
     docs = lists_json(final, "block_items")
     empty = F.lit("{}")
     out = layout.join(docs, "log_id", "left").select(
         "log_id",
         F.coalesce(F.col("lists_json"), empty).alias("lists_json"),
-        F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count"),
         "k",
     )
-    return out.select("log_id", "lists_json", "item_count")
+    items = F.aggregate("lists", F.lit(0).cast("bigint"), lambda n, items: n + F.size(items))
+    return read_lists_json(out).select("log_id", "lists_json", items.alias("item_count"))

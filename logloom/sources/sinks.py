@@ -18,12 +18,16 @@ def table_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return job_dir(spark, "tables", name, root=root)
 
 
-def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of result table ``name``; return that version."""
+def publish(df: DataFrame, name: str, root: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of result table ``name``; return that version.
+
+    With ``partition_by``, each value of that column has a folder of its own.
+    """
     spark = df.sparkSession
     path = f"{table_dir(spark, name, root)}/run={run_id()}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def read_versions(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
@@ -83,16 +87,6 @@ def merge_keyed(
     return merged, dict(obs.get)
 
 
-def split_write(df: DataFrame, good: str, bad: str, name: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write rows where column ``good`` holds to table ``name`` and the rest to ``name``_quarantine.
-
-    ``bad`` names the quarantine table's suffix.  Returns both written versions.
-    """
-    accepted = publish(df.where(F.col(good)), name, root)
-    rejected = publish(df.where(~F.col(good)), f"{name}_{bad}", root)
-    return accepted, rejected
-
-
 def stage(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write an intermediate result to a fresh folder under the shared folder and read it back.
 
