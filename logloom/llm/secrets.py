@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from logloom.sources.sinks import stage
 
 #: Known forms in the order in which spans at one place are listed: pattern, group whose length counts, least length.
+#: Where the whole match counts, the pattern itself asks for that length, so short runs of a few letters make no rows.
 FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 #: Strings to test for randomness: at least this pattern, with both letters and digits.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
