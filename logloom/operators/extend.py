@@ -19,10 +19,34 @@ def scalar_function(fn: Callable[[pd.Series], pd.Series], return_type: str) -> C
     return F.pandas_udf(fn, return_type)
 
 
-def aggregate_function(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:
-    """A grouped aggregate from a Series-to-scalar pandas function (use in ``agg``)."""
-    wrapped = F.pandas_udf(fn, return_type)
-    return wrapped
+#: Partial results of one key are merged in so many groups before the last merge.
+MERGE_GROUPS = 256
+
+
+def aggregate_function(
+    df: DataFrame, key: str, column: str, partial: Callable[[pd.Series], object], merge: Callable[[pd.Series], object], state_type: str
+) -> DataFrame:
+    """``key`` and ``column`` with the aggregate of its non-null values for each key.
+
+    ``partial`` reduces some values of a key to a state, before any shuffle; ``merge``
+    reduces some states to one.  No task holds all values of a key.
+    """
+    rows = df.where(F.col(column).isNotNull()).select(key, column)
+    key_type = df.schema[key].dataType.simpleString()
+
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = batch.groupby(key, dropna=False, sort=False)[column]
+            states = [(value, partial(values)) for value, values in groups]
+            yield pd.DataFrame(states, columns=[key, column])
+
+    @F.pandas_udf(state_type)
+    def merged(states: pd.Series) -> object:
+        return merge(states)
+
+    states = rows.mapInPandas(reduce_batches, f"`{key}` {key_type}, `{column}` {state_type}")
+    in_groups = states.groupBy(key, F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")).agg(merged(column).alias(column))
+    return in_groups.groupBy(key).agg(merged(column).alias(column))
 
 
 def table_function(

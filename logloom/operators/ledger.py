@@ -121,7 +121,7 @@ def ledger_moves(recs: DataFrame, layout: DataFrame) -> DataFrame:
 
 REPLAY_SCHEMA = "log_id string, list_id int, single_items array<string>, block_items array<string>, applied bigint"
 SHORT_SCHEMA = "log_id string, seq bigint"
-LIST_EVENT, MOVE_EVENT = 0, 1
+LIST_EVENT, BLOCK_LIST_EVENT, MOVE_EVENT = 0, 1, 2
 
 
 def _ledger_events(lists: DataFrame, moves: DataFrame) -> DataFrame:
@@ -132,10 +132,16 @@ def _ledger_events(lists: DataFrame, moves: DataFrame) -> DataFrame:
     huge ledger streams through its task instead of being held in memory.
     """
     no_int = F.lit(None).cast("bigint")
-    lists_part = lists.select(
-        "log_id", F.lit(LIST_EVENT).alias("kind"), F.col("list_id").cast("bigint").alias("pos"), "items",
-        no_int.alias("n"), no_int.alias("src"), no_int.alias("dst"),
-    )
+
+    def list_events(kind: int, items: str) -> DataFrame:
+        return lists.select(
+            "log_id", F.lit(kind).alias("kind"), F.col("list_id").cast("bigint").alias("pos"), F.col(items).alias("items"),
+            no_int.alias("n"), no_int.alias("src"), no_int.alias("dst"),
+        )
+
+    lists_part = list_events(LIST_EVENT, "items")
+    if "block_items" in lists.columns:
+        lists_part = lists_part.unionByName(list_events(BLOCK_LIST_EVENT, "block_items"))
     moves_part = moves.where("valid").select(
         "log_id", F.lit(MOVE_EVENT).alias("kind"), F.col("seq").alias("pos"),
         F.lit(None).cast("array<string>").alias("items"), "n", "src", "dst",
@@ -177,6 +183,9 @@ def _replay_step(state, kind, pos, items, n, src, dst):
         single[int(pos)] = list(items)
         block[int(pos)] = list(items)
         return
+    if kind == BLOCK_LIST_EVENT:
+        block[int(pos)] = list(items)
+        return
     src, dst = int(src), int(dst)
     if src not in single or dst not in single:
         return
@@ -233,6 +242,9 @@ def replay(lists: DataFrame, moves: DataFrame) -> DataFrame:
     ``block_items`` moves each block whole.  Both are bottom first.  A replay
     is a fold over the ledger's moves in order: ledgers are spread over tasks,
     and each task streams its ledgers' sorted moves with bounded memory.
+
+    Lists that a replay has changed already differ between the two ways: ``lists``
+    then holds the second one as ``block_items``.
     """
     columns = ["log_id", "list_id", "single_items", "block_items", "applied"]
 

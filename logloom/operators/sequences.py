@@ -30,7 +30,7 @@ def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     return exploded.select("log_id", (F.col("offset") + F.col("i")).cast("bigint").alias("pos"), "symbol")
 
 
-def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, order: str = "pos") -> DataFrame:
     """Add ``run``: the length of the longest all-different run ending at each position.
 
     Positions are shuffled once, by (log, bucket of ``bucket_width``
@@ -40,12 +40,15 @@ def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     largest ``prev`` of earlier buckets.  Both carried values come from small
     per-(log, bucket, symbol) and per-(log, bucket) tables, so the positions
     themselves never move again.
+
+    ``order`` may name another column, such as a time, that rises with ``pos``; it
+    then orders the symbols and is returned too.
     """
     # Stating the join keys' not-null condition here keeps the two branches that
     # read ``rows`` identical, so they share one shuffle.
     rows = with_bucket(positions, "pos", bucket_width)
     rows = clustered(rows.where(F.col("log_id").isNotNull() & F.col(BUCKET).isNotNull()), ["log_id"])
-    same_symbol = Window.partitionBy("log_id", BUCKET, "symbol").orderBy("pos")
+    same_symbol = Window.partitionBy("log_id", BUCKET, "symbol").orderBy(order)
     local = rows.withColumn("_local_prev", F.lag("pos").over(same_symbol))
 
     per_symbol = local.groupBy("log_id", BUCKET, "symbol").agg(
@@ -63,10 +66,10 @@ def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     per_bucket = per_bucket.withColumn("_blocked_before", F.max("_bucket_max").over(before)).drop("_bucket_max")
 
     prev = F.coalesce(F.col("_local_prev"), F.try_element_at(F.col("_carry"), F.col("symbol")), F.lit(-1).cast("bigint"))
-    upto = Window.partitionBy("log_id", BUCKET).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("log_id", BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     blocked = F.greatest(F.max("_prev").over(upto), F.coalesce(F.col("_blocked_before"), F.lit(-1).cast("bigint")))
     joined = local.join(per_bucket, ["log_id", BUCKET], "left").withColumn("_prev", prev)
-    return joined.select("log_id", "pos", "symbol", (F.col("pos") - blocked).cast("int").alias("run"))
+    return joined.select("log_id", *dict.fromkeys(["pos", order]), "symbol", (F.col("pos") - blocked).cast("int").alias("run"))
 
 
 def runs(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

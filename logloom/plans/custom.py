@@ -26,7 +26,8 @@ def line_length(lines: pd.Series) -> pd.Series:
 
 
 def largest(values: pd.Series) -> int:
-    return int(values.max()) if len(values) else None
+    """Of values as well as of partial results."""
+    return int(values.max())
 
 
 def digits(batch: pd.DataFrame) -> pd.DataFrame:
@@ -43,13 +44,12 @@ def custom_record_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tally log: total line length (scalar), largest value (aggregate) and digit rows (table)."""
     recs = classify_tally(distinct_records(read_log(spark, tables_dir, TABLE).where(F.col("line").isNotNull())))
     length_of = scalar_function(line_length, "bigint")
-    largest_of = aggregate_function(largest, "bigint")
     per_log = recs.groupBy("log_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.sum(length_of(F.col("line"))).cast("bigint").alias("total_chars"),
     )
     values = recs.where(F.col("kind") == KIND_VALUE)
-    maxima = values.groupBy("log_id").agg(largest_of(F.col("amount")).alias("max_value"))
+    maxima = aggregate_function(values, "log_id", "amount", largest, largest, "bigint").withColumnRenamed("amount", "max_value")
     digit_rows = table_function(values.select("log_id", "seq", "line"), digits, "log_id string, seq bigint, pos bigint, digit string")
     digit_counts = digit_rows.groupBy("log_id").agg(F.count(F.lit(1)).cast("bigint").alias("digit_rows"))
     return (

@@ -2,13 +2,18 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its records to the view's row table (a folder under the work
-   folder); copies of a record collapse when the table is read;
-2. re-answers only the logs the batch touched, with the same DataFrame
-   operators the batch jobs use, over all rows kept for those logs;
+1. appends its records to the view's row table; copies of a record collapse
+   when the table is read;
+2. brings the answer of the logs it touched up to date.  Where the view can
+   resume, a log whose new records all come after the ones applied so far goes on
+   from its kept state.  Any other log is answered anew from its kept rows, with the
+   same DataFrame operators the batch jobs use;
 3. compares the new answer with the current one and appends the changed keys,
    plus a deletion for each key that vanished, as keyed updates.
 
+Rows and updates lie in ``PARTS`` folders by a hash of the log, and a batch
+reads only the folders of the logs it touched.
+
 The current answer is the latest update per key.  Updates replace values,
 they are never added up, so a growing group total or a re-numbered group is
 always right.  The streaming checkpoint makes each batch run once; a batch
@@ -21,10 +26,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.streaming.sources import append_updates, latest_values, read_folder
+from logloom.sources.sinks import stage
+from logloom.streaming.sources import latest_values, read_folder
+
+#: Folders that the logs of a view are spread over.
+PARTS = 32
+PART = "log_part"
 
 
 class IncrementalView:
@@ -32,6 +42,11 @@ class IncrementalView:
 
     ``answer`` receives every kept row of the touched groups, copies of a
     record included, and must count each record once.
+
+    ``resume(state, rows)`` may give the same columns from the last answer of
+    some groups and their new rows alone.  The answer then has one row per group and a column
+    ``last_seq``, up to which records are applied.  The columns named in ``state`` serve
+    only to resume and aren't published.
     """
 
     def __init__(
@@ -42,6 +57,8 @@ class IncrementalView:
         group: str = "log_id",
         record_keys: tuple[str, ...] = ("log_id", "seq"),
         snapshot: bool = False,
+        resume: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        state: tuple[str, ...] = (),
     ) -> None:
         self.work_dir = work_dir.rstrip("/")
         self.keys = keys
@@ -49,6 +66,8 @@ class IncrementalView:
         self.group = group
         self.record_keys = list(record_keys)
         self.snapshot = snapshot
+        self.resume = resume
+        self.state = state
 
     @property
     def rows_dir(self) -> str:
@@ -62,47 +81,34 @@ class IncrementalView:
     def snapshots_dir(self) -> str:
         return f"{self.work_dir}/snapshots"
 
-    def rows(self, spark: SparkSession) -> DataFrame | None:
-        kept = read_folder(spark, self.rows_dir)
-        return None if kept is None else kept.dropDuplicates(self.record_keys)
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.group), F.lit(PARTS)).cast("int")
 
-    def updates(self, spark: SparkSession) -> DataFrame | None:
-        return read_folder(spark, self.updates_dir)
+    def append(self, df: DataFrame, batch_id: int, folder: str) -> None:
+        tagged = df.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), PART: self.part()})
+        tagged.write.mode("append").partitionBy(PART).parquet(folder)
+
+    def rows(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
+        """Kept rows as written, with their ``batch_id``; of all logs or those in some parts."""
+        return read_parts(spark, self.rows_dir, parts)
+
+    def updates(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
+        return read_parts(spark, self.updates_dir, parts)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The answer as of the last processed micro-batch."""
         updates = self.updates(spark)
-        return None if updates is None else latest_values(updates, self.keys, "_deleted")
+        return None if updates is None else latest_values(updates, self.keys, "_deleted").drop(*self.state)
 
     def snapshots(self, spark: SparkSession) -> DataFrame | None:
         return read_folder(spark, self.snapshots_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(self.record_keys)
-        fresh.write.parquet(f"{self.rows_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        touched = fresh.select(self.group).distinct()
-        # Answers collapse copies of a record themselves (in the same shuffle as
-        # their ordered scans), so the kept rows are passed on as written.
-        rows = read_folder(spark, self.rows_dir).join(touched, self.group, "left_semi")
-        fresh_answer = self.answer(rows)
-        values = [c for c in fresh_answer.columns if c not in self.keys]
-        new = fresh_answer.select(*self.keys, F.struct(*values).alias("_new"))
-        # A fresh query's first batch has nothing to compare with.
-        previous = None if batch_id == 0 else self.current(spark)
-        if previous is None:
-            changed = new.select(*self.keys, "_new.*", F.lit(False).alias("_deleted"))
-        else:
-            old = previous.join(touched, self.group, "left_semi").select(*self.keys, F.struct(*values).alias("_old"))
-            both = new.join(old, self.keys, "full_outer")
-            changed = both.where(
-                F.col("_old").isNull() | F.col("_new").isNull() | (F.col("_old") != F.col("_new"))
-            ).select(
-                *self.keys,
-                *[F.col(f"_new.{c}").alias(c) for c in values],
-                F.col("_new").isNull().alias("_deleted"),
-            )
-        append_updates(changed, batch_id, self.updates_dir)
+        parts = [r[0] for r in batch.select(self.part()).distinct().collect()]  # at most PARTS numbers
+        if parts:
+            self.append(batch.dropDuplicates(self.record_keys), batch_id, self.rows_dir)
+            self.update(spark, batch_id, parts)
         if self.snapshot:
             current = self.current(spark)
             if current is not None:
@@ -110,6 +116,43 @@ class IncrementalView:
                     "snapshot_at", F.current_timestamp()
                 ).write.parquet(f"{self.snapshots_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
+    def update(self, spark: SparkSession, batch_id: int, parts: list[int]) -> None:
+        """Append what the batch changes in the answers of the logs it touched."""
+        kept = self.rows(spark, parts)
+        fresh = kept.where(F.col("batch_id") == batch_id).drop("batch_id")
+        touched = fresh.select(self.group).distinct()
+        # A fresh query's first batch has nothing to compare with.
+        updates = None if batch_id == 0 else self.updates(spark, parts)
+        if updates is None:
+            rows = kept.drop("batch_id").join(touched, self.group, "left_semi")
+            self.append(self.answer(rows).withColumn("_deleted", F.lit(False)), batch_id, self.updates_dir)
+            return
+        previous = latest_values(updates.where(F.col("batch_id") < batch_id), self.keys, "_deleted")
+        if self.resume is None:
+            answer = self.answer(kept.drop("batch_id").join(touched, self.group, "left_semi"))
+        else:
+            first = fresh.groupBy(self.group).agg(F.min("seq").alias("_first"))
+            ahead = stage(previous.join(first, self.group).where("_first > last_seq").drop("_first"), "resumed_logs")
+            behind = touched.join(ahead, self.group, "left_anti")
+            anew = self.answer(kept.drop("batch_id").join(behind, self.group, "left_semi"))
+            answer = anew.unionByName(self.resume(ahead, fresh.join(ahead, self.group, "left_semi")))
+        values = [c for c in answer.columns if c not in self.keys]
+        new = answer.select(*self.keys, F.struct(*values).alias("_new"))
+        old = previous.join(touched, self.group, "left_semi").select(*self.keys, F.struct(*values).alias("_old"))
+        changed = new.join(old, self.keys, "full_outer").where(
+            F.col("_old").isNull() | F.col("_new").isNull() | ~F.col("_old").eqNullSafe(F.col("_new"))
+        )
+        named = [F.col(f"_new.{c}").alias(c) for c in values]
+        self.append(changed.select(*self.keys, *named, F.col("_new").isNull().alias("_deleted")), batch_id, self.updates_dir)
+
+
+def read_parts(spark: SparkSession, folder: str, parts: list[int] | None) -> DataFrame | None:
+    """A table written in parts, or None before anything was written; other parts than ``parts`` aren't read."""
+    table = read_folder(spark, folder, nested=False)
+    if table is None:
+        return None
+    return (table if parts is None else table.where(F.col(PART).isin(parts))).drop(PART)
+
 
 def run_view(
     stream: DataFrame,

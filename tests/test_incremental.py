@@ -1,0 +1,45 @@
+"""Incremental views: kept state, and reading only what a batch touches."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from logloom.plans import yard
+from logloom.streaming import jobs
+from logloom.streaming.incremental import IncrementalView
+
+
+def test_ledgers_resume_from_kept_lists(spark, sf_small, tmp_path, monkeypatch):
+    """Lines that land in order go on from kept lists; only ledgers with earlier lines are replayed from their drawing."""
+    rows = yard.read_log(spark, sf_small, "yard_logs")
+    middle = rows.groupBy("log_id").agg((F.max("seq") / 2).alias("middle"))
+    halves = rows.join(middle, "log_id")
+    late = halves.where("seq > middle").drop("middle")
+    source, work = f"{tmp_path}/source", f"{tmp_path}/work"
+
+    replayed = []
+    answer = jobs.ledger_layout
+    monkeypatch.setattr(jobs, "ledger_layout", lambda logs: replayed.append({r[0] for r in logs.select("log_id").distinct().collect()}) or answer(logs))
+    halves.where("seq <= middle").drop("middle").write.parquet(source)
+    jobs.start_yard_replay(spark, source, work).awaitTermination()
+    late.write.mode("append").parquet(source)
+    jobs.start_yard_replay(spark, source, work).awaitTermination()
+
+    first, second = replayed
+    split_seen = {r[0] for r in halves.where("seq <= middle and line = ''").select("log_id").distinct().collect()}
+    assert split_seen and not second & split_seen
+    got = {r.log_id: (r.single_tops, r.block_tops) for r in jobs.current_view(spark, jobs.yard_view(work)).collect()}
+    single = {r.log_id: r.tops for r in yard.yard_tops_single_moves(spark, sf_small).collect()}
+    block = {r.log_id: r.tops for r in yard.yard_tops_block_moves(spark, sf_small).collect()}
+    assert got == {k: (single[k], block[k]) for k in single}
+
+
+def test_view_reads_only_the_parts_it_needs(spark, tmp_path):
+    view = IncrementalView(str(tmp_path), ["log_id"], lambda rows: rows.groupBy("log_id").count())
+    rows = spark.range(200).select(F.concat(F.lit("log-"), "id").alias("log_id"), F.col("id").alias("seq"))
+    view(rows, 0)
+    files = view.rows(spark).select(F.input_file_name()).distinct().count()
+    one = view.rows(spark, [3])
+    assert 0 < one.select(F.input_file_name()).distinct().count() < files
+    assert {r[0] for r in one.select(view.part()).collect()} == {3}
+    assert "PartitionFilters: [isnotnull(log_part" in one._jdf.queryExecution().toString()
