@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logloom.plans import yard
+from logloom.plans import tally, yard
 from logloom.streaming import jobs
 from logloom.streaming.incremental import IncrementalView
 
@@ -43,3 +43,17 @@ def test_view_reads_only_the_parts_it_needs(spark, tmp_path):
     assert 0 < one.select(F.input_file_name()).distinct().count() < files
     assert {r[0] for r in one.select(view.part()).collect()} == {3}
     assert "PartitionFilters: [isnotnull(log_part" in one._jdf.queryExecution().toString()
+
+
+def test_group_totals_resume_from_kept_state(spark, sf_small, tmp_path):
+    """Three landings in order: open groups grow and closed ones stay."""
+    rows = tally.read_log(spark, sf_small, "tally_logs")
+    thirds = rows.join(rows.groupBy("log_id").agg((F.max("seq") + 1).alias("n")), "log_id").withColumn("third", F.floor(F.col("seq") * 3 / F.col("n")))
+    source, work = f"{tmp_path}/source", f"{tmp_path}/work"
+    for third in range(3):
+        thirds.where(F.col("third") == third).select(rows.columns).write.mode("append").parquet(source)
+        jobs.start_tally_top3(spark, source, work).awaitTermination()
+    got = {r.log_id: (r.max_total, r.top3_total) for r in jobs.current_view(spark, jobs.top3_view(work)).collect()}
+    largest = dict(map(tuple, tally.session_max_total(spark, sf_small).select("log_id", "max_total").collect()))
+    top3 = dict(map(tuple, tally.session_top3_total(spark, sf_small).select("log_id", "top3_total").collect()))
+    assert got == {k: (largest[k], top3[k]) for k in largest}
