@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, decontamination, line_dedup, quality, simhash
-from logloom.llm.queries import good_documents, good_labels, tokenizer_file
+from logloom.llm import bpe, decontamination, line_dedup, simhash
+from logloom.llm.queries import good_documents, tokenizer_file
 from logloom.sources.sinks import stage
 from logloom.sources.tables import read_table
 
@@ -18,9 +18,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents drawn towards the labelled good ones."""
-    labels = read_table(spark, tables_dir, "labels")
-    return good_documents(quality.weigh(docs, good_labels(labels)), labels).select(COLUMNS)
+    """Keep the documents drawn towards those labelled good and clean."""
+    return good_documents(docs, read_table(spark, tables_dir, "labels"), COLUMNS).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

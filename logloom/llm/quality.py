@@ -4,6 +4,10 @@ Two generative models over hashed words and word pairs are counted: one over the
 one over the whole raw corpus.  A document's log weight is the log ratio of its chances under
 the two.  Documents are drawn without return in proportion to their weights: each gets its log
 weight plus Gumbel noise as its key, and the largest keys are taken.
+
+Sums over long texts hide a few words that no target document would use, such as insults.  Where labelled
+rejects are given, words that they use and targets hardly ever do are therefore weighed on
+their own, and no other part of a text makes up for them.
 """
 
 from __future__ import annotations
@@ -21,9 +25,13 @@ from logloom.sources.sinks import stage
 
 #: Words and runs of other signs are the units of the models; case is kept.
 UNIT = regex.compile(r"\w+|[^\w\s]+")
-#: Hash buckets of a model, and added counts that smooth it.
+#: Hash buckets of a model, and counts added for each bucket to smooth it: evenly to the raw model, by the raw chances to the target model.
 BUCKETS, ADDED = 1 << 14, 1.0
-#: Labelled documents that make up the target sample at most; more don't change the model much.
+#: Buckets for words that targets avoid; how many targets should hold such a word at least, and how much rarer it is.
+WORD_BUCKETS, EXPECTED, RARER = 1 << 18, 8.0, 100.0
+#: Targets that are taken to hold a word besides those that do, which bounds what one word can say.
+UNSEEN = 0.1
+#: Labelled documents that make up the target sample at most, and the rejects; more don't change the models much.
 TARGET_ROWS = 20_000
 #: Units hashed at a time, which bounds the memory of a very long text.
 CHUNK = 200_000
@@ -41,69 +49,115 @@ class UnitHashes(dict):
         return value
 
 
-def buckets_of(text: str | None, hashes: UnitHashes) -> Iterator[np.ndarray]:
-    """The buckets of all units and neighbouring pairs of a text, in parts."""
+def buckets_of(text: str | None, hashes: UnitHashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of all units and neighbouring pairs of a text, and its word buckets, in parts."""
     units = UNIT.findall(text or "")
     for at in range(0, len(units), CHUNK):
         part = units[at : at + CHUNK + 1]
         h = np.fromiter(map(hashes.__getitem__, part), np.uint64, len(part))
         pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)
-        yield (np.concatenate([h[:CHUNK], pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+        h = h[:CHUNK]
+        yield (np.concatenate([h, pairs]) % np.uint64(BUCKETS)).astype(np.int64), (h >> np.uint64(14)).astype(np.int64)
+
 
+def sample_of(ids: DataFrame, id_column: str) -> DataFrame:
+    """At most ``TARGET_ROWS`` of the ids, picked by hash."""
+    return ids.select(F.col(id_column).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS)
 
-def weigh(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+
+def weigh(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text", rejects: DataFrame | None = None) -> DataFrame:
     """Add ``log_weight double`` to ``docs``: the log ratio of a text's chances under the target and the raw model.
 
-    The raw model counts all rows of ``docs``.  ``target`` holds the ids of target documents among them, of which
-    at most ``TARGET_ROWS``, picked by hash, are used.  Empty and null texts weigh 0, as everything does without targets.
+    The raw model counts all rows of ``docs``.  ``target`` holds the ids of target documents among them, and
+    ``rejects`` those of documents that are none; at most ``TARGET_ROWS`` of each are used.  A text with words that
+    targets avoid weighs less than 0.  Empty and null texts weigh 0, as everything does without targets.
     """
-    chosen = target.select(F.col(id_column).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS)
-    marked = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id")).join(F.broadcast(chosen.withColumn("hit", F.lit(True))), "id", "left")
+    chosen = sample_of(target, id_column).withColumn("hit", F.lit(1))
+    if rejects is not None:
+        chosen = chosen.union(sample_of(rejects, id_column).withColumn("hit", F.lit(2))).groupBy("id").agg(F.max("hit").alias("hit"))
+    marked = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id")).join(F.broadcast(chosen), "id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = UnitHashes(), np.zeros((2, BUCKETS), np.int64)
+        # Units of all and of target documents; then target documents and rejects that hold a word, and their number.
+        hashes, counts, holding = UnitHashes(), np.zeros((2, BUCKETS), np.int64), np.zeros((2, WORD_BUCKETS + 1), np.int64)
         for batch in batches:
             for text, hit in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                for buckets in buckets_of(text.as_py(), hashes):
+                words = [np.array([WORD_BUCKETS])]
+                for buckets, part in buckets_of(text.as_py(), hashes):
                     got = np.bincount(buckets, minlength=BUCKETS)
                     counts[0] += got
-                    counts[1] += got * bool(hit)
-        yield pa.RecordBatch.from_arrays([pa.array(range(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])], ["bucket", "raw", "target"])
-
-    counted = marked.select("text", "hit").mapInArrow(count, "bucket bigint, raw bigint, target bigint")
-    rows = counted.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()  # one for each bucket
-    model = np.zeros((2, BUCKETS))
-    for bucket, raw, hit in rows:
-        model[:, bucket] = raw, hit
-    chances = np.log((model + ADDED) / (model.sum(axis=1, keepdims=True) + ADDED * BUCKETS))
-    ratio = chances[1] - chances[0] if model[1].any() else np.zeros(BUCKETS)
-    return docs.withColumn("log_weight", log_ratio(docs, ratio, text_column))
-
-
-def log_ratio(docs: DataFrame, ratio: np.ndarray, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast((ratio, UnitHashes()))
+                    counts[1] += got * (hit == 1)
+                    words += [part] if hit else []
+                if hit:
+                    holding[hit - 1, np.unique(np.concatenate(words))] += 1
+        for kind, table in enumerate((counts, holding)):
+            used = np.nonzero(table.any(axis=0))[0]
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(used), pa.int32()), pa.array(used), *map(pa.array, table[:, used])], ["kind", "bucket", "a", "b"])
+
+    counted = marked.select("text", "hit").mapInArrow(count, "kind int, bucket bigint, a bigint, b bigint")
+    rows = counted.groupBy("kind", "bucket").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()  # one for each bucket
+    kind, bucket, *sums = (rows.column(i).to_numpy() for i in range(4))
+    model, holding = np.zeros((2, BUCKETS)), np.zeros((2, WORD_BUCKETS + 1))
+    for k, table in enumerate((model, holding)):
+        table[:, bucket[kind == k]] = np.stack(sums)[:, kind == k]
+    added = ADDED * BUCKETS
+    raw = (model[0] + ADDED) / (model[0].sum() + added)
+    ratio = np.log((model[1] + added * raw) / (model[1].sum() + added) / raw)  # few targets leave the raw chances as they are
+    return docs.withColumn("log_weight", log_ratio(docs, ratio, avoided_words(holding), text_column))
+
+
+def avoided_words(holding: np.ndarray) -> np.ndarray:
+    """The log ratio of word buckets that targets avoid, else 0, from how many targets and rejects hold each; the last column counts them all."""
+    targets, all_labelled = holding[0], holding.sum(axis=0)
+    expected = all_labelled * targets[-1] / max(1, all_labelled[-1])
+    avoided = (expected >= EXPECTED) & (targets * RARER <= expected)
+    return np.where(avoided, np.log((targets + UNSEEN) / expected.clip(EXPECTED)), 0.0)
+
+
+def log_ratio(docs: DataFrame, ratio: np.ndarray, avoided: np.ndarray, text_column: str) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast((ratio, avoided, UnitHashes()))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        ratio, hashes = shared.value
-        return pa.array([float(sum(ratio[b].sum() for b in buckets_of(t.as_py(), hashes))) for t in texts], pa.float64())
+        ratio, avoided, hashes = shared.value
+        out = []
+        for text in texts:
+            whole = against = 0.0
+            for buckets, words in buckets_of(text.as_py(), hashes):
+                whole += float(ratio[buckets].sum())
+                against += float(avoided[words].sum())
+            out.append(min(whole, 0.0) + against if against else whole)
+        return pa.array(out, pa.float64())
 
     return score(F.col(text_column))
 
 
-def resample(weighed: DataFrame, share: float, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Draw the ``share`` of the rows without return, in proportion to the exponent of ``log_weight``.
+def sampling_keys(weighed: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Add ``sampling_key double`` (replacing one of that name): the log weight plus Gumbel noise from a hash of the id.
 
-    Returns the rows drawn with ``sampling_key double`` (replacing one of that name), the log weight plus Gumbel
-    noise from a hash of the id.  Rows that tie with the last one drawn, such as repeated rows, are all drawn.  All
-    columns of ``weighed`` are written once on the way; leave out what isn't needed.
+    All columns of ``weighed`` are written once on the way; leave out what isn't needed.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) + 0.5) / float(1 << 53)
-    keyed = stage(weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform))), "sampling_keys")
+    return stage(weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform))), "sampling_keys")
+
+
+def share_like(weighed: DataFrame, target: DataFrame, id_column: str = "doc_id", missed: float = 0.001) -> float:
+    """The share of rows that weigh as much as all but the share ``missed`` of the target documents; 1 without targets."""
+    cut = weighed.join(target.select(id_column).distinct(), id_column, "left_semi").agg(F.percentile_approx("log_weight", missed, 100_000)).first()[0]
+    return 1.0 if cut is None else weighed.agg(F.avg((F.col("log_weight") >= cut).cast("double"))).first()[0]
+
+
+def draw(keyed: DataFrame, share: float) -> DataFrame:
+    """The ``share`` of the rows with the largest ``sampling_key``; rows that tie with the last one, such as repeated rows, are all drawn."""
     wanted = round(keyed.count() * min(1.0, share))
     return keyed.where(F.col("sampling_key") >= nth_largest(keyed, "sampling_key", wanted)) if wanted else keyed.limit(0)
 
 
+def resample(weighed: DataFrame, share: float, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Draw the ``share`` of the rows without return, in proportion to the exponent of ``log_weight``."""
+    return draw(sampling_keys(weighed, id_column, seed), share)
+
+
 def nth_largest(df: DataFrame, column: str, n: int, bins: int = 1000) -> float:
     """The ``n``-th largest value of a column, by counts in ever finer bins; the driver sees ``bins`` counts at a time."""
     low, high = df.agg(F.min(column), F.max(column)).first()
@@ -120,9 +174,3 @@ def nth_largest(df: DataFrame, column: str, n: int, bins: int = 1000) -> float:
             return least
         low, high = least, most
     return low
-
-
-def upper_share(labels: DataFrame, good: Column) -> float:
-    """The share of good rows among ``labels``, with two standard errors added so that few labels don't cost good documents."""
-    n, share = labels.agg(F.count("*"), F.avg(good.cast("double"))).first()
-    return min(1.0, share + 2 * (share * (1 - share) / n) ** 0.5) if n and share is not None else 1.0

@@ -64,21 +64,23 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Draw as large a share of ``docs`` as is of good quality among the labelled ones, weighed towards good and clean text."""
-    share = quality.upper_share(labels.where("quality is not null"), F.col("quality") == 1)
-    return quality.resample(docs, share)
+def good_documents(docs: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
+    """Draw the documents that read like those labelled good and clean, and unlike those labelled poor or toxic.
 
-
-def good_labels(labels: DataFrame) -> DataFrame:
-    return labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    Returns ``columns`` of ``docs`` with ``log_weight`` and ``sampling_key``.
+    """
+    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+    bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
+    target = labels.where(good).select("doc_id")
+    weighed = quality.weigh(docs, target, rejects=labels.where(bad).select("doc_id"))
+    keyed = quality.sampling_keys(weighed.select(*columns, "log_weight"))
+    return quality.draw(keyed, quality.share_like(keyed, target))
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that resampling towards the labelled good ones draws, with their weights."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    weighed = quality.weigh(docs.select("doc_id", "text"), good_labels(labels)).select("doc_id", "log_weight")
-    return good_documents(weighed, labels)
+    return good_documents(docs, labels, ["doc_id"])
 
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,6 +140,22 @@ def test_quality_weights_find_held_out_junk(spark):
     assert quality.resample(weighed.limit(0), 0.5).count() == 0
 
 
+def test_one_word_that_targets_avoid_outweighs_a_long_text(spark):
+    rng = np.random.default_rng(0)
+    text = lambda bad: " ".join([*rng.choice(["the", "river", "runs", "to", "sea", "and", "back"], 300), *["dunce"] * bad])
+    rows = [(i, text(i % 4 == 0)) for i in range(400)] + [(400, None), (401, ""), (None, text(0)), (3, text(0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = lambda some: spark.createDataFrame([(i,) for i in some], "doc_id long")
+    target, rejects = ids(i for i in range(200) if i % 4), ids([*range(0, 200, 4), None])
+    keyed = quality.sampling_keys(quality.weigh(docs, target, rejects=rejects))
+    assert {r.doc_id for r in keyed.where("log_weight < -3").collect()} == set(range(0, 400, 4))  # half of them have no label
+    share = quality.share_like(keyed, target)
+    assert 300 <= share * len(rows) <= 304 and quality.draw(keyed, share).where("doc_id % 4 = 0 and doc_id < 400").count() <= 6
+    none = docs.limit(0)
+    assert quality.share_like(keyed, ids([])) == 1 and quality.weigh(none, ids([]), rejects=ids([])).count() == 0
+    assert quality.weigh(docs, ids([]), rejects=rejects).where("log_weight != 0").count() == 0
+
+
 def test_secrets_keep_places_and_clear_words(spark, docs, no_docs):
     key = "q7Zt1Xb9Lw3Rk8Vn2Mc5Pd6HsJ4f"
     texts = ["é password = 'abcdefgh1' x", f"key {key} and release-notes-1111111111111111111111", None, "", "token: short"]
