@@ -21,13 +21,17 @@ def tokenizer_file(name: str) -> str:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal all documents into 24 shards in random order, with counts at most one apart."""
+    """Deal all documents, texts included, into 24 shards in random order, with counts at most one apart.
+
+    Sizes and checksums are those of the texts that the shards received.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    placed = sharding.shuffle_into_shards(docs, ["doc_id"], shards=24)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = sharding.shuffle_into_shards(docs, ["doc_id"], shards=24)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm import bpe, decontamination, line_dedup, quality, secrets, sharding, simhash, token_files
+from logloom.llm import bpe, decontamination, line_dedup, quality, queries, secrets, sharding, simhash, token_files
 
 SCHEMA = "doc_id long, text string, shard string, found string, spans int"
 LONG = " ".join(f"w{i % 977}" for i in range(120_000))
@@ -40,6 +41,14 @@ def test_shards_are_even_and_gapless(spark, docs, no_docs):
     assert sharding.shuffle_into_shards(no_docs, ["doc_id"], 4).count() == 0
 
 
+def test_shards_receive_whole_texts(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda *a, **b: shuffle(*a, **b).withColumn("text", F.concat("text", F.lit("+"))))
+    found = {r.doc_id: (r.size, r.text_crc32) for r in queries.document_shards(spark, str(tmp_path)).collect()}
+    assert found == {i: (8, 0) if t is None else (len(t.encode()) + 9, zlib.crc32(f"{t}+".encode())) for i, t in enumerate(TEXTS)}
+
+
 def test_communication_matrix_keeps_its_sums():
     rows, columns = np.array([5, 0, 9, 6]), np.array([7, 7, 6])
     drawn = [sharding.communication_matrix(rows, columns, seed) for seed in range(400)]
