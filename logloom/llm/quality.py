@@ -27,8 +27,8 @@ from logloom.sources.sinks import stage
 UNIT = regex.compile(r"\w+|[^\w\s]+")
 #: Hash buckets of a model, and counts added for each bucket to smooth it: evenly to the raw model, by the raw chances to the target model.
 BUCKETS, ADDED = 1 << 14, 1.0
-#: Buckets for words that targets avoid; how many targets should hold such a word at least, and how much rarer it is.
-WORD_BUCKETS, EXPECTED, RARER = 1 << 18, 8.0, 100.0
+#: How many targets should hold a word that they avoid at least, and how much rarer it is.
+EXPECTED, RARER = 8.0, 100.0
 #: Targets that are taken to hold a word besides those that do, which bounds what one word can say.
 UNSEEN = 0.1
 #: Labelled documents that make up the target sample at most, and the rejects; more don't change the models much.
@@ -38,26 +38,26 @@ CHUNK = 200_000
 
 
 class UnitHashes(dict):
-    """The hash of each unit; forgets all when full."""
+    """The 64-bit hash of each unit; forgets all when full."""
 
     def __missing__(self, unit: str) -> int:
         if len(self) > 300_000:
             self.clear()
-        value = xxhash.xxh3_64_intdigest(unit) >> 32
+        value = xxhash.xxh3_64_intdigest(unit)
         if len(unit) < 64:
             self[unit] = value
         return value
 
 
 def buckets_of(text: str | None, hashes: UnitHashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of all units and neighbouring pairs of a text, and its word buckets, in parts."""
+    """The buckets of all units and neighbouring pairs of a text, and the hashes of its units, in parts."""
     units = UNIT.findall(text or "")
     for at in range(0, len(units), CHUNK):
         part = units[at : at + CHUNK + 1]
-        h = np.fromiter(map(hashes.__getitem__, part), np.uint64, len(part))
+        whole = np.fromiter(map(hashes.__getitem__, part), np.uint64, len(part))
+        h = whole >> np.uint64(32)
         pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)
-        h = h[:CHUNK]
-        yield (np.concatenate([h, pairs]) % np.uint64(BUCKETS)).astype(np.int64), (h >> np.uint64(14)).astype(np.int64)
+        yield (np.concatenate([h[:CHUNK], pairs]) % np.uint64(BUCKETS)).astype(np.int64), whole[:CHUNK].view(np.int64)
 
 
 def sample_of(ids: DataFrame, id_column: str) -> DataFrame:
@@ -78,54 +78,68 @@ def weigh(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_co
     marked = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id")).join(F.broadcast(chosen), "id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Units of all and of target documents; then target documents and rejects that hold a word, and their number.
-        hashes, counts, holding = UnitHashes(), np.zeros((2, BUCKETS), np.int64), np.zeros((2, WORD_BUCKETS + 1), np.int64)
+        hashes, counts = UnitHashes(), np.zeros((2, BUCKETS), np.int64)  # units of all and of target documents
         for batch in batches:
             for text, hit in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = [np.array([WORD_BUCKETS])]
-                for buckets, part in buckets_of(text.as_py(), hashes):
+                for buckets, _ in buckets_of(text.as_py(), hashes):
                     got = np.bincount(buckets, minlength=BUCKETS)
                     counts[0] += got
                     counts[1] += got * (hit == 1)
-                    words += [part] if hit else []
-                if hit:
-                    holding[hit - 1, np.unique(np.concatenate(words))] += 1
-        for kind, table in enumerate((counts, holding)):
-            used = np.nonzero(table.any(axis=0))[0]
-            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(used), pa.int32()), pa.array(used), *map(pa.array, table[:, used])], ["kind", "bucket", "a", "b"])
-
-    counted = marked.select("text", "hit").mapInArrow(count, "kind int, bucket bigint, a bigint, b bigint")
-    rows = counted.groupBy("kind", "bucket").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()  # one for each bucket
-    kind, bucket, *sums = (rows.column(i).to_numpy() for i in range(4))
-    model, holding = np.zeros((2, BUCKETS)), np.zeros((2, WORD_BUCKETS + 1))
-    for k, table in enumerate((model, holding)):
-        table[:, bucket[kind == k]] = np.stack(sums)[:, kind == k]
+        used = np.nonzero(counts.any(axis=0))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["bucket", "a", "b"])
+
+    counted = marked.select("text", "hit").mapInArrow(count, "bucket bigint, a bigint, b bigint")
+    rows = counted.groupBy("bucket").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()  # one for each bucket
+    model = np.zeros((2, BUCKETS))
+    model[:, rows.column(0).to_numpy()] = np.stack([rows.column(i).to_numpy() for i in (1, 2)])
     added = ADDED * BUCKETS
     raw = (model[0] + ADDED) / (model[0].sum() + added)
     ratio = np.log((model[1] + added * raw) / (model[1].sum() + added) / raw)  # few targets leave the raw chances as they are
-    return docs.withColumn("log_weight", log_ratio(docs, ratio, avoided_words(holding), text_column))
+    avoided = avoided_words(marked.where("hit is not null").select("text", "hit")) if rejects is not None else (np.zeros(0, np.int64), np.zeros(0))
+    return docs.withColumn("log_weight", log_ratio(docs, ratio, avoided, text_column))
+
 
+def avoided_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of words that targets avoid, ascending, and their log ratios.
+
+    ``labelled(text, hit)`` holds targets (``hit`` 1) and rejects (2).  Each word is counted on its own, by how many
+    of them hold it; only words that are avoided reach the driver.
+    """
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = UnitHashes()
+        for batch in batches:
+            for text, hit in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                held = np.unique(np.concatenate([np.zeros(0, np.int64), *(part for _, part in buckets_of(text.as_py(), hashes))]))
+                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), hit == 1))], ["word", "target"])
 
-def avoided_words(holding: np.ndarray) -> np.ndarray:
-    """The log ratio of word buckets that targets avoid, else 0, from how many targets and rejects hold each; the last column counts them all."""
-    targets, all_labelled = holding[0], holding.sum(axis=0)
-    expected = all_labelled * targets[-1] / max(1, all_labelled[-1])
-    avoided = (expected >= EXPECTED) & (targets * RARER <= expected)
-    return np.where(avoided, np.log((targets + UNSEEN) / expected.clip(EXPECTED)), 0.0)
+    targets, everyone = labelled.agg(F.count_if(F.col("hit") == 1), F.count("*")).first()
+    holding = labelled.mapInArrow(words, "word bigint, target boolean").groupBy("word").agg(F.count_if("target").alias("targets"), F.count("*").alias("n"))
+    expected = F.col("n") * (targets / max(1, everyone))
+    avoided = holding.select("word", "targets", expected.alias("expected")).where((F.col("expected") >= EXPECTED) & (F.col("targets") * RARER <= F.col("expected")))
+    rows = avoided.select("word", F.log((F.col("targets") + UNSEEN) / F.col("expected")).alias("ratio")).orderBy("word").toArrow()
+    return rows.column(0).to_numpy(), rows.column(1).to_numpy()
 
 
-def log_ratio(docs: DataFrame, ratio: np.ndarray, avoided: np.ndarray, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast((ratio, avoided, UnitHashes()))
+def log_ratio(docs: DataFrame, ratio: np.ndarray, avoided: tuple[np.ndarray, np.ndarray], text_column: str) -> Column:
+    # Most words are told from the avoided ones by their first 16 bits.
+    names, weights = avoided
+    starts = np.zeros(1 << 16, bool)
+    starts[names.view(np.uint64) >> np.uint64(48)] = True
+    shared = docs.sparkSession.sparkContext.broadcast((ratio, names, weights, starts, UnitHashes()))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        ratio, avoided, hashes = shared.value
+        ratio, names, weights, starts, hashes = shared.value
         out = []
         for text in texts:
             whole = against = 0.0
             for buckets, words in buckets_of(text.as_py(), hashes):
                 whole += float(ratio[buckets].sum())
-                against += float(avoided[words].sum())
+                likely = words[starts[words.view(np.uint64) >> np.uint64(48)]]
+                if len(likely):
+                    at = np.searchsorted(names, likely).clip(max=len(names) - 1)
+                    against += float(weights[at][names[at] == likely].sum())
             out.append(min(whole, 0.0) + against if against else whole)
         return pa.array(out, pa.float64())
 

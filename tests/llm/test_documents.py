@@ -165,6 +165,14 @@ def test_one_word_that_targets_avoid_outweighs_a_long_text(spark):
     assert quality.weigh(docs, ids([]), rejects=rejects).where("log_weight != 0").count() == 0
 
 
+def test_avoided_words_are_found_among_many_others(spark):
+    words = lambda i: " ".join(f"word{i * 2000 + k}" for k in range(2000))  # 600,000 words that stand in one target each
+    insults = [f"dunce{k}" for k in range(40)]
+    rows = [(words(i), 1) for i in range(300)] + [(" ".join(insults), 2)] * 30
+    found, ratios = quality.avoided_words(spark.createDataFrame(rows, "text string, hit int").repartition(8))
+    assert found.tolist() == sorted(int(np.uint64(quality.UnitHashes()[w]).view(np.int64)) for w in insults) and (ratios < -3).all()
+
+
 def test_secrets_keep_places_and_clear_words(spark, docs, no_docs):
     key = "q7Zt1Xb9Lw3Rk8Vn2Mc5Pd6HsJ4f"
     texts = ["é password = 'abcdefgh1' x", f"key {key} and release-notes-1111111111111111111111", None, "", "token: short"]
