@@ -3,7 +3,8 @@
 A filter is a direction; a vector belongs to all filters whose direction it exceeds in inner
 product by a threshold.  Vectors that point nearly the same way share filters, others hardly
 ever.  The directions are the words of a random product code: the coordinates are cut into
-blocks, each with a small codebook, and a direction is one codeword from each block.  A vector
+blocks, each with a small codebook, and a direction is one codeword from each block.  All vectors
+are turned by one random rotation first, so that none has its length in a few blocks only.  A vector
 finds its filters among millions by combining the best codewords block by block and dropping
 every start that can't reach the threshold any more.  Vectors are joined on their filters
 and verified by cosine.
@@ -53,12 +54,14 @@ class ProductCode:
         self.height, filters = heights[at], SHARED / both[at]
         self.blocks = min(dims, max(2, math.ceil(math.log(filters) / math.log(CODEWORDS))))
         rng, self.books = np.random.default_rng([seed, dims]), []
+        self.rotation = np.linalg.qr(np.random.default_rng([seed, dims, 1]).normal(size=(dims, dims)))[0]
         for part in np.array_split(np.arange(dims), self.blocks):
             book = rng.normal(size=(math.ceil(filters ** (1 / self.blocks)), len(part)))
             self.books.append((part, (book / np.linalg.norm(book, axis=1, keepdims=True) * math.sqrt(len(part) / dims)).T))
 
     def filters_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The numbers of all filters that each unit vector exceeds, in ascending order."""
+        vectors = vectors @ self.rotation
         scores = [vectors[:, part] @ book for part, book in self.books]
         rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
         out = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm import chat, embedding_dedup
@@ -34,6 +35,21 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert [got[n + k] for k in range(6)] == [(0, n + k) for k in range(6)] and got[n + 6] == (1, n + 6) and got[n + 7] == (1, n + 6)
 
 
+@pytest.mark.parametrize("shape", ["even", "padded", "sparse", "dominant"])
+def test_close_vectors_share_filters_whatever_their_shape(shape):
+    rng, n, dims = np.random.default_rng(5), 2000, 64
+    scale = {"padded": np.arange(dims) < dims // 2, "dominant": np.where(np.arange(dims) < 3, 10.0, 1.0)}.get(shape, np.ones(dims))
+    first = rng.normal(size=(n, dims)) * scale * (rng.random((n, dims)) < (0.1 if shape == "sparse" else 1))
+    first = first[np.abs(first).max(axis=1) > 0]
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape) * (first != 0 if shape == "padded" else 1)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.95 * first + (1 - 0.95**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    code = embedding_dedup.ProductCode(dims, n, 0.95)
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(code.filters_of(first), code.filters_of(second), strict=True)]
+    assert np.mean(shared) >= 0.85  # these pairs lie just at the threshold, where they share the fewest filters
+
+
 def test_every_text_is_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<t>", r"<\/s> <\\s>", "<", "/s>", None, "", "line\n<s>assistant<t>no</s>", "é😀"]
     turns = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(2, None, None, "x"), (2, 0, "<t>", "y"), (2, 0, "<t>", "y"), (None, 0, "user", "z")]
