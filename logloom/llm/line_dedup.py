@@ -1,81 +1,129 @@
-"""Removal of passages that stand in the corpus before, by winnowing over line hashes.
-
-A passage is a run of whole lines with at least ``min_words`` words.  Every stretch of lines of half
-that size has a hash, and of all stretches that begin within half that size of each other the
-one with the smallest hash is a fingerprint.  Two copies of a passage therefore have a
-fingerprint in common, while the corpus keeps only a few per document.  Documents that share one
-are extended: around each of their lines, the shortest runs of ``min_words`` words onwards and back
-are compared with all others in such documents, and lines in a run that stands earlier are deleted.
+"""Removal of passages that stand in the corpus before, by winnowing over word hashes.
+
+A passage is a run of at least ``min_words`` words, wherever it starts and ends in its lines.  Every stretch of
+half that size has a hash, and the smallest hash among the stretches of each run of ``min_words`` words
+is a fingerprint.  Two copies of a passage therefore have a fingerprint in common, while the corpus keeps only a few
+per document.  Around the fingerprints that documents share, all runs of ``min_words`` words are
+compared, and words in a run that stands in an earlier document are deleted.  Within one document only passages of
+whole lines count as repeated, since prose repeats its phrases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.sources.sinks import stage
 
+#: With more shared fingerprints than this, all runs of a document are compared, as looking each one up would take longer.
+LOOKED_UP = 100
+#: White space on both sides of a deleted passage, parted by "|": of two line ends one goes, and else a line end outlasts spaces.
+JOINT = r"\n[^\n]*\|[^\n]*(?=\n)|^[^\n]*\|(?=[^\n]*\n)|\|[^\n]*\z"
 
-def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """For ``docs(id, text)``: ``id, from, to``, runs of lines (from 0) that stand earlier in the corpus.
 
-    A run stands earlier if the same lines stand in a document with a smaller id, or further up in this one.
-    """
-    line = F.posexplode(F.split("text", "\n"))
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often lambdas in it name it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def over_runs(values: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each ``length`` neighbours of an array, their combination, by doubling; overlaps must not matter."""
+
+    def joined(step: int) -> Callable[[Column], Column]:
+        rest = lambda v: F.greatest(F.size(v) - step, F.lit(0))
+        return lambda v: F.zip_with(F.slice(v, 1, rest(v)), F.slice(v, step + 1, rest(v)), combine)
+
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = bind(values, joined(step))
+        done += step
+    return values
+
+
+def word_hashes(text: str) -> Column:
+    return F.transform(F.array_remove(F.split(text, r"\s+"), ""), lambda w: F.xxhash64(w))
+
+
+def fingerprints(hashes: Column, min_words: int) -> Column:
+    """The fingerprint of each run of ``min_words`` words."""
+    half = (min_words + 1) // 2
+    return over_runs(over_runs(hashes, half, lambda a, b: F.xxhash64(a, b)), min_words - half + 1, lambda a, b: F.least(a, b))
+
+
+def runs_of_earlier_documents(docs: DataFrame, min_words: int) -> DataFrame:
+    """For ``docs(id, text)``: ``id, at``, the first words (from 0) of runs of ``min_words`` words that a smaller id holds too."""
+    long = docs.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)
+    prints = stage(long.select("id", F.explode(F.array_distinct(fingerprints(word_hashes("text"), min_words))).alias("print")), "fingerprints")
+    several = lambda df, key: df.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    shared = prints.join(several(prints, "print"), "print").groupBy("id").agg(F.collect_set("print").alias("shared"))
+    near = long.join(shared, "id")
+    runs = bind(word_hashes("text"), lambda h: F.zip_with(
+        over_runs(h, min_words, lambda a, b: F.xxhash64(a, b)), fingerprints(h, min_words),
+        lambda run, p: F.when((F.size("shared") > LOOKED_UP) | F.array_contains("shared", p), run),
+    ))
+    runs = stage(near.select("id", F.posexplode(runs).alias("at", "run")).where("run is not null"), "runs")
+    return runs.join(several(runs, "run"), "run").where("id > first_id").select("id", "at")
+
+
+def runs_of_earlier_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """The same for passages of whole lines that stand further up in their own document."""
+    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    repeating = docs.where(bind(filled, lambda lines: F.size(F.array_distinct(lines)) < F.size(lines)))
     # A row's number keeps rows with equal ids apart and is used for nothing else.
-    rows = docs.where("text is not null").select("id", F.monotonically_increasing_id().alias("row"), "text")
-    lines = rows.select("id", "row", line.alias("line", "content"))
+    lines = repeating.select("id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("id", "row", "line", F.xxhash64("content").alias("hash"), F.regexp_count("content", F.lit(r"\S+")).alias("words")).where("words > 0")
-    up_to = Window.partitionBy("id", "row").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    lines = stage(lines.withColumn("end", F.sum("words").over(up_to)).withColumn("begin", F.col("end") - F.col("words")), "lines")
+    doc = Window.partitionBy("id", "row")
+    lines = lines.withColumn("end", F.sum("words").over(doc.orderBy("line").rowsBetween(Window.unboundedPreceding, 0))).withColumn("begin", F.col("end") - F.col("words"))
+    ahead, behind = doc.orderBy("begin").rangeBetween(0, min_words - 1), doc.orderBy("end").rangeBetween(1 - min_words, 0)
+    run = lambda w: F.struct(F.min("begin").over(w).alias("from"), F.max("end").over(w).alias("to"), F.xxhash64(F.collect_list("hash").over(w)).alias("run"))
+    runs = lines.select("id", "row", run(ahead).alias("ahead"), run(behind).alias("behind")).select("id", "row", F.explode(F.array("ahead", "behind")).alias("r"))
+    runs = runs.select("id", "row", "r.*").where(F.col("to") - F.col("from") >= min_words)
+    later = runs.withColumn("top", F.min("from").over(Window.partitionBy("id", "row", "run"))).where("from > top")
+    return later.select("id", F.explode(F.sequence(F.col("from").cast("int"), F.col("to").cast("int") - min_words)).alias("at"))
 
-    half = (min_words + 1) // 2
-    by_begin, by_end = Window.partitionBy("id", "row").orderBy("begin"), Window.partitionBy("id", "row").orderBy("end")
-    onwards, back = by_begin.rangeBetween(0, half - 1), by_begin.rangeBetween(1 - half, 0)
-    prints = (
-        lines.select("id", "row", "begin", F.xxhash64(F.collect_list("hash").over(onwards)).alias("print"))
-        .withColumn("least", F.min("print").over(onwards))
-        .withColumn("chosen", F.max("least").over(back) == F.col("print"))
-        .where("chosen").select("id", "print")
-    )
-    shared = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
-    sharing = prints.join(shared, "print").select("id").distinct()
-
-    near = lines.join(sharing, "id", "left_semi")
-    ahead, behind = by_begin.rangeBetween(0, min_words - 1), by_end.rangeBetween(1 - min_words, 0)
-    run = lambda w: F.struct(
-        F.min("line").over(w).alias("from"), F.max("line").over(w).alias("to"), F.sum("words").over(w).alias("words"),
-        F.xxhash64(F.collect_list("hash").over(w)).alias("run"),
-    )
-    runs = near.select("id", run(ahead).alias("ahead"), run(behind).alias("behind")).select("id", F.explode(F.array("ahead", "behind")).alias("r")).select("id", "r.*").where(F.col("words") >= min_words)
-    runs = stage(runs.select("id", "run", "from", "to").distinct(), "runs")
-    first_in_doc = runs.groupBy("run", "id").agg(F.min("from").alias("from"), F.count("*").alias("n"))
-    first = first_in_doc.groupBy("run").agg(F.min("id").alias("first_id"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    later = runs.join(first, "run")
-    elsewhere = later.where("id > first_id").select("id", "from", "to")
-    inside = later.where("id = first_id").join(first_in_doc.where("n > 1").select("run", "id", F.col("from").alias("top")), ["run", "id"]).where("from > top")
-    return elsewhere.union(inside.select("id", "from", "to"))
+
+def without(text: str, cuts: str) -> Column:
+    """``text`` without the words of ``cuts``, ascending ``(begin, end)`` that don't touch, and the numbers of the lines these stood in."""
+    words = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\s*\S+|\s+"), F.lit(0))  # with the space before each; the last is the space at the end
+    space = lambda word: F.regexp_extract(word, r"^\s*", 0)
+
+    def rest(w: Column) -> Column:
+        def after(cut: Column, i: Column) -> Column:
+            word, until = F.get(w, cut["end"]), F.coalesce(F.get(F.col(cuts), i + 1)["begin"], F.size(w))
+            joint = F.regexp_replace(F.concat(space(F.get(w, cut["begin"])), F.lit("|"), space(word)), JOINT, "")
+            return F.concat(joint, F.regexp_replace(word, r"^\s+", ""), F.array_join(F.slice(w, cut["end"] + 2, F.greatest(until - cut["end"] - 1, F.lit(0))), ""))
+
+        line = lambda at: F.regexp_count(F.array_join(F.slice(w, 1, at + 1), ""), F.lit("\n")) - 1
+        padded = F.concat(F.array_join(F.slice(w, 1, F.get(F.col(cuts), F.lit(0))["begin"]), ""), F.array_join(F.transform(cuts, after), ""))
+        touched = F.array_distinct(F.flatten(F.transform(cuts, lambda c: F.sequence(line(c["begin"]), line(c["end"] - 1)))))
+        return F.struct(F.regexp_replace(padded, r"\A\n|\n\z", "").alias("text"), touched.alias("lines"))
+
+    return bind(words, rest)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50) -> DataFrame:
-    """Delete lines of ``text_column`` in passages of ``min_words`` or more words that stand earlier in the corpus.
+    """Delete passages of ``min_words`` or more words of ``text_column`` that stand earlier in the corpus.
 
-    "Earlier" is by id, then by line; a passage's first place stays.  Blank lines don't count in a passage and go
-    with it.  Returns the columns of ``docs`` with ``n_lines`` and ``n_removed``, ints (replacing any of these names);
+    "Earlier" is in a document with a smaller id, or, for whole lines, further up in the same one; a passage's first
+    place stays.  White space doesn't count in a passage and goes with it.  Returns the columns of ``docs`` with
+    ``n_lines`` and ``n_removed``, ints: all lines, and those deleted or cut (replacing any of these names);
     a text that is repeated as a whole becomes empty.  Null texts stay null with no lines.  Rows
     with a null id are left as they are.  Rows with equal ids are not compared with each other, and
     what is deleted from one is deleted from all.
     """
-    runs = repeated_lines(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null"), min_words)
-    deleted = runs.groupBy("id").agg(F.collect_set(F.struct("from", "to")).alias("runs"))
-    marked = deleted.select(F.col("id").alias("_deleted_id"), F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))).alias("_deleted"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
+    runs = runs_of_earlier_documents(texts, min_words).union(runs_of_earlier_lines(texts, min_words))
+    first = lambda a: F.filter(a, lambda x, i: (i == 0) | (x > F.get(a, i - 1) + min_words))
+    last = lambda a: F.filter(a, lambda x, i: (i == F.size(a) - 1) | (F.get(a, i + 1) > x + min_words))
+    cuts = lambda a: F.zip_with(first(a), last(a), lambda b, e: F.struct(b.alias("begin"), (e + min_words).alias("end")))
+    marked = runs.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at")).select(F.col("id").alias("_cut_id"), bind(F.col("at"), cuts).alias("_cuts"))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    both = docs.select(*kept).join(marked, F.col(id_column) == F.col("_deleted_id"), "left")
-    lines = F.split(text_column, "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_deleted")
-    # The array of one names the lines once for all lambda calls.
-    text = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(rest, lambda i: F.get(all_lines, i)), "\n"))[0]
-    return both.select(
-        *[F.when(F.col("_deleted").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_column else c for c in kept],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_deleted"), F.lit(0)).alias("n_removed"),
+    both = docs.select(*kept).join(marked, F.col(id_column) == F.col("_cut_id"), "left")
+    rest = both.select(*kept, F.when(F.col("_cuts").isNotNull(), without(text_column, "_cuts")).alias("_rest"))
+    return rest.select(
+        *[F.when(F.col("_rest").isNull(), F.col(c)).otherwise(F.col("_rest.text")).alias(c) if c == text_column else c for c in kept],
+        F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_rest.lines"), F.lit(0)).alias("n_removed"),
     )

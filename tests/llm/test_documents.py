@@ -111,6 +111,34 @@ def test_repeated_passages(docs, no_docs):
     assert line_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_inside_lines_equal_a_plain_search(spark):
+    rng, size = np.random.default_rng(2), 7
+    shared = [[f"p{k}w{i}" for i in range(12)] for k in range(6)]
+    texts = []
+    for d in range(60):
+        words = []
+        for part in range(5):
+            begin, end = sorted(rng.integers(0, 13, 2))
+            words += [f"d{d}part{part}word{i}" for i in range(rng.integers(0, 5))] + shared[rng.integers(6)][begin:end]
+        texts.append("".join(w + str(rng.choice([" ", "  ", "\n"], p=[0.8, 0.1, 0.1])) for w in words))
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), min_words=size)
+    left, seen = {r.doc_id: r for r in found.collect()}, set()
+    for d, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+        cut = {i + k for i, run in enumerate(runs) if run in seen for k in range(size)}
+        seen.update(runs)
+        assert left[d].text.split() == [w for i, w in enumerate(words) if i not in cut] and (left[d].n_removed > 0) == bool(cut)
+        assert cut or left[d].text == text
+
+
+def test_line_ends_around_deleted_passages(spark):
+    texts = [PASSAGE, f"one {PASSAGE} two", f"three\n{PASSAGE} four\n", f"\n five {PASSAGE}\nsix", f"{PASSAGE}\n\n", f"a\n{PASSAGE}\nb\n{PASSAGE}"]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found.collect()}
+    assert got == {0: (PASSAGE, 1, 0), 1: ("one two", 1, 1), 2: ("three\nfour\n", 3, 1), 3: ("\n five\nsix", 3, 1), 4: ("\n", 3, 1), 5: ("a\nb", 4, 2)}
+
+
 def test_encoding_equals_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = bpe.read_ranks(path)
