@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, decontamination, embedding_dedup, line_dedup, quality, secrets, sharding, simhash, token_files
+from logloom.llm import bpe, decontamination, embedding_dedup, line_dedup, packing, quality, secrets, sharding, simhash, token_files
 from logloom.sources.locations import job_dir, run_id
 from logloom.sources.tables import read_table
 
@@ -114,3 +114,11 @@ def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more; the smallest id of each group is kept."""
     found = embedding_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4096 tokens; one row for each piece of a document."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
