@@ -59,15 +59,16 @@ def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class BestRows:
     """For each anchor and each of its ranges of scores, the ``k`` best rows seen so far."""
 
-    def __init__(self, anchors: dict[str, np.ndarray], lows: np.ndarray, highs: np.ndarray, k: int, same_label: bool):
+    def __init__(self, anchors: dict[str, np.ndarray], lows: np.ndarray, highs: np.ndarray, k: int, same_label: bool, window: int):
+        self.window = window
         self.anchors, self.lows, self.highs, self.k, self.same = anchors, lows, highs, k, same_label
         self.scores = np.full((*lows.shape, k), LOWEST)
         self.ids = np.full((*lows.shape, k), HIGHEST)
         self.found = np.zeros(lows.shape, np.int64)
 
     def offer(self, rows: dict[str, np.ndarray]) -> None:
-        for at in range(0, len(rows["id"]), WINDOW):
-            self.offer_window({name: column[at : at + WINDOW] for name, column in rows.items()})
+        for at in range(0, len(rows["id"]), self.window):
+            self.offer_window({name: column[at : at + self.window] for name, column in rows.items()})
 
     def offer_window(self, rows: dict[str, np.ndarray]) -> None:
         low, high = score_bounds(self.anchors["norm"], self.anchors["angles"], rows["norm"], rows["angles"])
@@ -157,6 +158,8 @@ def best_rows(anchors: DataFrame, rows: DataFrame, blocks: int, k: int, same_lab
         *columns, F.lit(1).alias("kind"), F.explode(F.transform(all_blocks, lambda b: b * PARTS + part)).alias("block")
     )
 
+    window = WINDOW
+
     def start(batches: list[pa.RecordBatch]) -> BestRows:
         held = arrays_of(pa.Table.from_batches(batches).combine_chunks().to_batches()[0])
         goals = [g for batch in batches for g in batch.column("goals").to_pylist()]
@@ -164,7 +167,7 @@ def best_rows(anchors: DataFrame, rows: DataFrame, blocks: int, k: int, same_lab
         for i, goal in enumerate(goals):
             for r, score in enumerate(goal):
                 lows[i, r], highs[i, r] = (LOWEST, HIGHEST) if score is None else (-(-low * score // 100), high * score // 100)
-        return BestRows(held, lows, highs, k, same_label)
+        return BestRows(held, lows, highs, k, same_label, window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, waiting, best = None, [], None

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, decontamination, embedding_dedup, line_dedup, packing, quality, secrets, sharding, simhash, token_files
+from logloom.llm import bpe, decontamination, embedding_dedup, line_dedup, packing, phrases, quality, secrets, sharding, simhash, token_files
 from logloom.sources.locations import job_dir, run_id
 from logloom.sources.tables import read_table
 
@@ -122,3 +122,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
     length = (F.octet_length("ids") / 4).cast("bigint")
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.find_phrases(read_table(spark, tables_dir, "documents"))
