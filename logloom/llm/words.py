@@ -40,7 +40,7 @@ class WordEncoder:
         self.spaced = self.tokenizer.normalizer is None and before.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in before
         #: White space is dropped and case is folded before words are cut out.
         self.folded = "Lowercase" in steps and r"\s+" in steps and "Removed" in before and "ByteLevel" in before and "add_prefix_space=False" in before
-        self.pieces = Memory(self.encode_piece)
+        self.pieces, self.marks = Memory(self.encode_piece), Memory(self.encode_unit)
 
     def __reduce__(self):
         return WordEncoder, (self.saved,)
@@ -52,13 +52,20 @@ class WordEncoder:
         plain = PLAIN.fullmatch(piece)
         if not plain:
             return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        units = [u.lower() if self.folded else u for u in plain.groups() if u]
-        return array("I", [t.id for u in units for t in self.model.tokenize(u.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        word, marks = plain.groups()
+        if marks:
+            return self.pieces[word] + self.marks[marks]
+        return self.encode_unit(word.lower() if self.folded else word)
+
+    def encode_unit(self, unit: str) -> bytes:
+        """The ids of characters that the tokenizer keeps together."""
+        written = unit if unit.isascii() and unit[0] != " " else unit.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as 32-bit integers."""
         if self.folded and not SEPARATORS.search(text):
-            pieces = text.split()
+            pieces = (text if "Σ" in text else text.lower()).split()  # Python lowers this letter by its place in the word
         else:
             pieces = cut_at_blanks(text) if self.spaced else [text]
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)
