@@ -19,34 +19,22 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from logloom.llm.bpe import Memory, cut_at_blanks
+from logloom.llm.words import WordEncoder
 
 #: Documents handed on at a time, which bounds the memory of a reading task.
 ROWS = 1000
 
 
 class TextEncoder:
-    """Encodes texts with a saved tokenizer, without special tokens; remembers pieces seen before."""
+    """Encodes texts with a saved tokenizer to ids in the files' format."""
 
     def __init__(self, saved: str):
-        self.saved, self.tokenizer = saved, Tokenizer.from_str(saved)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        before = self.tokenizer.pre_tokenizer
-        self.by_blanks = "ByteLevel(add_prefix_space=False" in repr(before) and self.tokenizer.normalizer is None
-        self.pieces = Memory(self.encode_piece)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-
-    def __reduce__(self):
-        return TextEncoder, (self.saved,)
-
-    def encode_piece(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        self.words = WordEncoder(saved)
+        self.dtype = "<u2" if self.words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text in the files' format."""
-        return b"".join(map(self.pieces.__getitem__, cut_at_blanks(text) if self.by_blanks else [text]))
+        return self.words.encode(text).astype(self.dtype).tobytes()
 
 
 def opened(folder: str) -> tuple[pafs.FileSystem, str]:
