@@ -1,4 +1,4 @@
-"""Caller-supplied functions in the three shapes: scalar, aggregate and table.
+"""Caller-supplied functions: scalar, aggregate, table, and table with state over a key's rows in order.
 
 Callers write plain pandas code; these wrappers run it as Arrow-batched pandas
 UDFs inside Spark tasks.  Prefer native column expressions where one exists:
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,19 @@ def table_function(
             yield fn(pdf)
 
     return df.mapInPandas(batches, schema)
+
+
+def register_ordered_function(spark: SparkSession, name: str, function: type, schema: str) -> None:
+    """Give SQL a table function that sees the rows of one key in order and keeps state between them.
+
+    ``function`` is a class with a method ``eval(row)`` that yields tuples of ``schema``, and may have ``terminate()``, called
+    after a key's last row.  Each key gets an instance of its own.  SQL calls it as
+    ``SELECT * FROM name(TABLE(t) PARTITION BY key ORDER BY position)``.
+    """
+    spark.udtf.register(name, F.udtf(function, returnType=schema))
+
+
+def apply_in_order(rows: DataFrame, name: str, key: str, order: list[str]) -> DataFrame:
+    """What a registered function yields over ``rows``, key by key; keys are spread over tasks."""
+    query = f"SELECT * FROM {name}(TABLE({{rows}}) PARTITION BY `{key}` ORDER BY {', '.join(f'`{c}`' for c in order)})"
+    return rows.sparkSession.sql(query, rows=rows)

@@ -89,3 +89,25 @@ def union_size(
     return scanned.groupBy(*keys).agg(
         F.sum(added).cast("bigint").alias("covered"), F.sum("_n").cast("bigint").alias("ranges")
     )
+
+
+def coverage_profile(
+    ranges: DataFrame, keys: list[str], bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Per key, how many of its non-empty ``lo``..``hi`` ranges cover each stretch: ``lo, hi, depth bigint``.
+
+    Stretches are as long as possible, follow each other without holes and include gaps of depth 0.  A sweep
+    over the ends: the depth rises where a range begins and falls behind its end.  Ends at one place are
+    added up before the shuffle, and places where nothing changes in sum are dropped.
+    ``lo`` must be non-negative.
+    """
+    whole = ranges.where(F.col("lo") <= F.col("hi"))
+    # The place behind the largest 64-bit integer can't be written, so it counts as that integer with ``behind`` = 1.
+    last = F.col("hi") == F.lit((1 << 63) - 1)
+    after = F.struct(F.when(last, F.col("hi")).otherwise(F.col("hi") + F.when(last, 0).otherwise(1)).alias("at"), last.cast("int").alias("behind"), F.lit(-1).alias("step"))
+    begin = F.struct(F.col("lo").alias("at"), F.lit(0).alias("behind"), F.lit(1).alias("step"))
+    ends = whole.select(*keys, F.inline(F.array(begin, after)))
+    turns = ends.groupBy(*keys, "at", "behind").agg(F.sum("step").alias("step")).where("step != 0")
+    scans = [Scan("lo", "last", F.col("at"), inclusive=False), Scan("depth", "sum", F.col("step"), inclusive=False)]
+    swept = prefix_scan(turns, keys, ["at", "behind"], scans, bucket_width).where("lo is not null")
+    return swept.select(*keys, "lo", (F.col("at") - 1 + F.col("behind")).alias("hi"), F.col("depth").cast("bigint").alias("depth"))

@@ -39,3 +39,12 @@ def envelope(df: DataFrame, key: str = "log_id", position: str = "seq", value: s
         F.col(ts).alias("ts"),
         F.array(header).alias("headers"),
     )
+
+
+def first_header(headers: Column, name: str) -> Column:
+    """``text``, the UTF-8 value of the first header called ``name``, in a struct that is null if there is none.
+
+    Names match exactly.  Names may repeat, and later headers of the same name don't count.
+    """
+    same = F.filter(headers, lambda h: h["key"] == name)
+    return F.when(F.size(same) > 0, F.struct(F.decode(F.get(same, 0)["value"], "UTF-8").alias("text")))

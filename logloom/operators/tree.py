@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.parsing import after_first_space, space_tokens, strict_int64
+from logloom.functions.parsing import after_first_space, first_token, space_tokens, strict_int64
 from logloom.operators.ordered import (
     BUCKET,
     DEFAULT_BUCKET_WIDTH,
@@ -174,3 +174,22 @@ def transcript(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tup
     """
     depths = stage(with_depth(classified(logs, bucket_width), bucket_width).drop(BUCKET), "transcript_depths")
     return resolve_paths(depths, bucket_width)
+
+
+def listings(paths: DataFrame, lines: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """``(listings, files)`` of a transcript, as :func:`transcript` gives it.
+
+    A listing begins at a line ``$ ls`` and ends before the next line whose first token is ``$``:
+    ``log_id, listing_seq, path``.  Its files are the sized leaves with a name in it, also as ``log_id, listing_seq, path, name,
+    size, seq``; of a name that it repeats, the last.
+    """
+    # A command's own place and kind, carried to the lines below it.
+    command = F.when(first_token("line") == "$", F.struct("seq", (F.col("line") == "$ ls").alias("lists")))
+    placed = prefix_scan(lines, ["log_id"], ["seq"], [Scan("command", "last", command)], bucket_width).drop(BUCKET)
+    listed = line_paths(paths, placed.where("command.lists")).select(
+        "log_id", F.col("command.seq").alias("listing_seq"), "path", "seq", "kind", "name", "size"
+    )
+    listed = stage(listed, "directory_listings")
+    files = listed.where("kind = 'leaf' and name is not null").groupBy("log_id", "listing_seq", "path", "name")
+    latest = files.agg(F.max(F.struct("seq", "size")).alias("leaf")).select("log_id", "listing_seq", "path", "name", "leaf.size", "leaf.seq")
+    return listed.where("seq = listing_seq").select("log_id", "listing_seq", "path"), latest

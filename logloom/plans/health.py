@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.lateness import with_stream_time
 from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, with_bucket
+from logloom.operators.windows import busiest_window
 from logloom.sources.tables import LOG_TABLES, read_log
 
 
@@ -58,6 +59,12 @@ def ingest_lag_quantiles(
     return q.select("source", "lagging", F.col("p")[0].cast("bigint").alias("p50"), F.col("p")[1].cast("bigint").alias("p99"))
 
 
+def log_peak_ingest(spark: SparkSession, tables_dir: str, *, seconds: int = 10, bucket_seconds: int = 60) -> DataFrame:
+    """Per source table and log, the most records that any ``seconds`` held, both ends included, and when that was first so."""
+    peaks = busiest_window(all_logs(spark, tables_dir), ["source", "log_id"], "seq", "ts", seconds, bucket_seconds)
+    return peaks.select("source", "log_id", "peak", "peak_at")
+
+
 _HEALTH_UNION = " UNION ALL ".join(
     f"SELECT '{t}' AS source, log_id, seq, line, ts FROM {t}" for t in LOG_TABLES
 )
@@ -78,3 +85,12 @@ r AS (SELECT source, log_id, CAST(COUNT(*) AS BIGINT) AS records, MIN(ts) AS fir
 SELECT source, log_id, records, distinct_seq, records - distinct_seq AS repeated, placeholders, late, first_ts, last_ts
 FROM r JOIN d USING (source, log_id)
 """
+
+LOG_PEAK_INGEST_SQL = f"""
+WITH rec AS (SELECT DISTINCT source, log_id, seq, ts FROM ({_HEALTH_UNION})),
+w AS (
+  SELECT source, log_id, ts, COUNT(*) OVER (
+    PARTITION BY source, log_id ORDER BY ts RANGE BETWEEN INTERVAL 10 SECONDS PRECEDING AND CURRENT ROW) AS n
+  FROM rec)
+SELECT source, log_id, CAST(MAX(n) AS BIGINT) AS peak, arg_min(ts, (-n, ts)) AS peak_at FROM w GROUP BY source, log_id
+"""

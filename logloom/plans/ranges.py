@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.intervals import (
     contains_either,
+    coverage_profile,
     expand,
     overlaps,
     parse_range_pair,
@@ -102,7 +103,7 @@ def range_section_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A wide range is cut into blocks first, each of which is one array of sections.
     starts = F.sequence("lo", "hi", F.lit(EXPAND_BLOCK))
     blocks = per_side.where("lo <= hi").select("log_id", "seq", "side", "hi", F.explode(starts).alias("lo"))
-    last = F.least(F.col("hi"), F.col("lo") + (EXPAND_BLOCK - 1))
+    last = F.when(F.col("hi") - F.col("lo") < EXPAND_BLOCK, F.col("hi")).otherwise(F.col("lo") + (EXPAND_BLOCK - 1))
     return blocks.select("log_id", "seq", F.col("side").cast("int"), F.explode(expand(F.col("lo"), last)).alias("section"))
 
 
@@ -110,13 +111,23 @@ def range_union_coverage(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
     """Per range log, the number of distinct integers covered by its non-empty ranges."""
-    t = _typed(spark, tables_dir).where("valid")
+    return union_size(_both_sides(spark, tables_dir), ["log_id"], bucket_width)
+
+
+def _both_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both ranges of every parsed line: ``log_id, lo, hi``."""
     sides = F.array(
         F.struct(F.col("lo1").alias("lo"), F.col("hi1").alias("hi")),
         F.struct(F.col("lo2").alias("lo"), F.col("hi2").alias("hi")),
     )
-    ranges = t.select("log_id", F.inline(sides))
-    return union_size(ranges, ["log_id"], bucket_width)
+    return _typed(spark, tables_dir).where("valid").select("log_id", F.inline(sides))
+
+
+def range_coverage_profile(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Per range log, how many ranges cover each stretch of sections, gaps in between included."""
+    return coverage_profile(_both_sides(spark, tables_dir), ["log_id"], bucket_width)
 
 
 RANGES_SQL = r"""
@@ -178,6 +189,18 @@ UNION ALL
 SELECT log_id, seq, 2 AS side, unnest(range(lo2, hi2 + 1)) AS section FROM v WHERE lo2 <= hi2
 """
 
+RANGE_COVERAGE_PROFILE_SQL = RANGES_SQL + """
+, r AS (
+  SELECT log_id, lo1 AS lo, hi1 AS hi FROM v WHERE lo1 <= hi1
+  UNION ALL SELECT log_id, lo2, hi2 FROM v WHERE lo2 <= hi2),
+e AS (SELECT log_id, lo AS p, 1 AS step FROM r UNION ALL SELECT log_id, hi + 1, -1 FROM r),
+s AS (SELECT log_id, p, SUM(step) AS step FROM e GROUP BY log_id, p HAVING SUM(step) <> 0)
+SELECT log_id, lo, hi, depth FROM (
+  SELECT log_id, p AS lo, LEAD(p) OVER w - 1 AS hi, CAST(SUM(step) OVER w AS BIGINT) AS depth FROM s
+  WINDOW w AS (PARTITION BY log_id ORDER BY p))
+WHERE hi IS NOT NULL
+"""
+
 RANGE_UNION_COVERAGE_SQL = RANGES_SQL + """
 , r AS (
   SELECT log_id, lo1 AS lo, hi1 AS hi FROM v WHERE lo1 <= hi1

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.records import envelope
+from logloom.operators.records import envelope, first_header
 from logloom.sources.locations import job_dir
-from logloom.sources.sinks import merge_keyed, publish
-from logloom.sources.tables import distinct_records, read_log
+from logloom.sources.sinks import merge_keyed, publish, read_versions, stage
+from logloom.sources.tables import LOG_TABLES, distinct_records, read_log, read_table
 from logloom.sources.text import read_text_logs
 
 log = logging.getLogger(__name__)
@@ -51,8 +54,20 @@ def text_log_scan(spark: SparkSession, folder: str, *, results_root: str | None
     return publish(read_text_logs(spark, folder), "text_log_lines", results_root)
 
 
-def result_board(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
-    """Every per-log answer of the fourteen log jobs, merged into one keyed results table.
+#: The answers of the result board by the table that they come from.
+ANSWERS = {
+    "tally_logs": ("session_max_total", "session_top3_total"),
+    "round_logs": ("round_score_by_action", "round_score_by_outcome"),
+    "pack_logs": ("pack_half_common_rank", "pack_triple_common_rank"),
+    "range_logs": ("range_contained_pairs", "range_overlapping_pairs"),
+    "yard_logs": ("yard_tops_single_moves", "yard_tops_block_moves"),
+    "signal_logs": ("signal_marker_4", "signal_marker_14"),
+    "shell_logs": ("tree_small_dirs_total", "tree_dir_to_delete"),
+}
+
+
+def board_of(spark: SparkSession, tables: str | Mapping[str, DataFrame]) -> DataFrame:
+    """``log_id, answer, value``: every per-log answer of the fourteen log jobs that isn't null, as text.
 
     Answers that share an intermediate (tally groups, scored rounds, pair
     counts, ledger replay, signal run lengths, directory totals) are taken
@@ -60,27 +75,76 @@ def result_board(spark: SparkSession, tables_dir: str, *, results_root: str | No
     """
     from logloom.plans import packs, ranges, rounds, shell, signal, tally, yard
 
-    answers = [
-        *tally.board_answers(spark, tables_dir),
-        *rounds.board_answers(spark, tables_dir),
-        *packs.board_answers(spark, tables_dir),
-        *ranges.board_answers(spark, tables_dir),
-        *yard.board_answers(spark, tables_dir),
-        *signal.board_answers(spark, tables_dir),
-        *shell.board_answers(spark, tables_dir),
-    ]
+    answers = [a for plan in (tally, rounds, packs, ranges, yard, signal, shell) for a in plan.board_answers(spark, tables)]
     parts = [
         df.select("log_id", F.lit(name).alias("answer"), F.col(column).cast("string").alias("value"))
         for name, df, column in answers
     ]
-    board = parts[0]
-    for p in parts[1:]:
-        board = board.unionByName(p)
-    merged, changes = merge_keyed(board.where(F.col("value").isNotNull()), "result_board", ["log_id", "answer"], results_root)
+    return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull())
+
+
+def result_board(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
+    """Every per-log answer of the fourteen log jobs, merged into one keyed results table."""
+    merged, changes = merge_keyed(board_of(spark, tables_dir), "result_board", ["log_id", "answer"], results_root)
     log.info("result board merge: %s", changes)
     return merged
 
 
+def result_nightly_refresh(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
+    """Bring the stored result board up to date with the last day's records; return the answers that changed.
+
+    The last day is the latest UTC day of any record.  The board before it is the newest one stored
+    for an earlier day; if there is none, it is worked out from the earlier records and stored.  Only logs
+    with records on the last day are answered anew.  Their changed answers replace the old ones, and
+    answers that are gone are deleted.  A second run for the same day finds its board stored and leaves it alone.
+
+    Returns ``log_id, answer, old_value, new_value``; a value is null where that board has no such answer.
+    """
+    tables = {name: read_log(spark, tables_dir, name) for name in LOG_TABLES}
+    rules = {"score_rules": read_table(spark, tables_dir, "score_rules")}
+    latest = reduce(DataFrame.union, [t.agg(F.max("ts").alias("ts")) for t in tables.values()])
+    day = latest.agg(F.to_date(F.max("ts"))).first()[0]
+    name = f"nightly_board/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    keys = ["log_id", "answer"]
+
+    old = board_through(spark, name, F.col("through") < F.lit(day), results_root)
+    if old is None:
+        stock = {n: t.where(F.to_date("ts") < F.lit(day)) for n, t in tables.items()}
+        old = publish(board_of(spark, stock | rules), f"{name}/through={day and day - timedelta(days=1)}", results_root)
+
+    touched = {n: t.where(F.to_date("ts") == F.lit(day)).select("log_id").distinct() for n, t in tables.items()}
+    answered = board_of(spark, {n: t.join(touched[n], "log_id", "left_semi") for n, t in tables.items()} | rules)
+    asked = reduce(DataFrame.union, [touched[n].select("log_id", F.explode(F.array(*map(F.lit, a))).alias("answer")) for n, a in ANSWERS.items()])
+    before = old.join(asked, keys, "left_semi").withColumnRenamed("value", "old_value")
+    both = before.join(answered.withColumnRenamed("value", "new_value"), keys, "full_outer")
+    changes = stage(both.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(*keys, "old_value", "new_value"), "board_changes")
+
+    if board_through(spark, name, F.col("through") == F.lit(day), results_root) is None:
+        added = changes.where("new_value is not null").select(*keys, F.col("new_value").alias("value"))
+        publish(old.join(changes, keys, "left_anti").unionByName(added), f"{name}/through={day}", results_root)
+    return changes
+
+
+def board_through(spark: SparkSession, name: str, wanted: Column, root: str | None) -> DataFrame | None:
+    """The newest stored board whose last day ``through`` fits ``wanted``, or None."""
+    versions = read_versions(spark, name, root)
+    newest = versions and versions.where(wanted).agg(F.max(F.struct("through", "run")).alias("v")).first().v
+    return newest and versions.where((F.col("through") == newest.through) & (F.col("run") == newest.run)).select("log_id", "answer", "value")
+
+
+def rekey_by_header(records: DataFrame, header: str, *, results_root: str | None = None) -> DataFrame:
+    """Make the value of each record's first ``header`` its key; set records without that header aside.
+
+    ``records`` are envelopes: ``message_id, key, value, ts, headers``.  All go to one table, parted by ``has_header``
+    into re-keyed records and quarantine.  Returns the re-keyed ones as ``message_id, key, old_key, value, ts``.
+    """
+    named = records.withColumn("found", first_header(F.col("headers"), header))
+    out = named.select(
+        "message_id", F.col("found.text").alias("key"), F.col("key").alias("old_key"), "value", "ts", F.col("found").isNotNull().alias("has_header")
+    )
+    return publish(out, "rekeyed_records", results_root, partition_by="has_header").where("has_header").drop("has_header")
+
+
 RECORD_ENVELOPE_SQL = r"""
 SELECT sha256(log_id || chr(31) || CAST(seq AS VARCHAR)) AS message_id, log_id AS key, line AS value, ts,
        [{'key': 'seq', 'value': encode(CAST(seq AS VARCHAR))}] AS headers

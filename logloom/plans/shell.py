@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import first_token, strict_int64
+from logloom.operators.extend import apply_in_order, register_ordered_function
 from logloom.operators.ordered import DEFAULT_BUCKET_WIDTH
 from logloom.operators.tree import (
     classify_shell_line,
     directory_totals,
     line_paths,
+    listings,
     transcript,
 )
 from logloom.sources.locations import job_dir, run_id
-from logloom.sources.sinks import publish, stage
+from logloom.sources.sinks import merge_keyed, publish, stage
 from logloom.sources.tables import distinct_records, read_log
 
 log = logging.getLogger(__name__)
@@ -114,6 +116,73 @@ def shell_repeat_listings(spark: SparkSession, tables_dir: str, *, bucket_width:
     return counts.where(F.col("listings") >= 2)
 
 
+def shell_file_catalogue(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, results_root: str | None = None
+) -> DataFrame:
+    """The files that each directory's last listing names, merged into the stored catalogue.
+
+    A last listing without files removes the directory's files.  A directory that its parent no longer names stays.
+    """
+    listed, files = listings(*_transcript(spark, tables_dir, bucket_width), bucket_width)
+    last = listed.groupBy("log_id", "path").agg(F.max("listing_seq").alias("listing_seq"))
+    current = files.join(last, ["log_id", "path", "listing_seq"], "left_semi").select("log_id", "path", "name", "size", "seq")
+    merged, changes = merge_keyed(current, "shell_file_catalogue", ["log_id", "path", "name"], results_root)
+    log.info("file catalogue merge: %s", changes)
+    return merged
+
+
+class ListingChanges:
+    """Compares each listing of a directory with the one before it.
+
+    Its rows are those of one transcript: a row without a name opens a listing, the others are the listing's files.
+    """
+
+    def __init__(self):
+        self.known: dict[tuple, dict[str, int]] = {}
+        self.listing, self.files = None, {}
+
+    def eval(self, row):
+        if row["name"] is not None:
+            self.files[row["name"]] = row["size"]
+            return
+        yield from self.terminate()
+        self.listing, self.files = row, {}
+
+    def terminate(self):
+        if self.listing is None:
+            return
+        log_id, seq, path = (self.listing[c] for c in ("log_id", "listing_seq", "path"))
+        before = self.known.get(tuple(path), {})
+        for name in before.keys() | self.files.keys():
+            old, new = before.get(name), self.files.get(name)
+            if old != new:
+                yield log_id, seq, path, name, "added" if old is None else "removed" if new is None else "resized", old, new
+        self.known[tuple(path)] = self.files
+
+
+LISTING_CHANGES_SCHEMA = "log_id string, listing_seq bigint, path array<string>, name string, change string, old_size bigint, new_size bigint"
+
+
+def shell_listing_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    function: type = ListingChanges,
+    schema: str = LISTING_CHANGES_SCHEMA,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    results_root: str | None = None,
+) -> DataFrame:
+    """Run a function over each transcript's listings in line order, with state between them, and write what it yields.
+
+    The function given reports the files that came, went or changed size since a directory's listing before.  A caller's
+    own one takes rows of ``log_id, listing_seq, path, name, size, seq``; it stays registered for SQL as ``over_listings``.
+    """
+    listed, files = listings(*_transcript(spark, tables_dir, bucket_width), bucket_width)
+    opened = listed.select("*", F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("size"), F.col("listing_seq").alias("seq"))
+    register_ordered_function(spark, "over_listings", function, schema)
+    return publish(apply_in_order(opened.unionByName(files), "over_listings", "log_id", ["seq"]), "shell_listing_changes", results_root)
+
+
 def route_branch(line) -> F.Column:
     """First matching branch: command (``$ ``), dir (``dir ``), leaf (integer first token), else NULL."""
     return (

@@ -7,6 +7,8 @@ any copy may stand for it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ LOG_TABLES = (
 LOG_SCHEMA = "log_id string, seq bigint, line string, ts timestamp"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of ``<name>.parquet`` tables."""
+def read_table(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One table of a folder of ``<name>.parquet`` tables, or of tables given by name."""
+    if isinstance(tables_dir, Mapping):
+        return tables_dir[name]
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_log(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
     """A log table with its four columns in their canonical types."""
     df = read_table(spark, tables_dir, name)
     return df.select(
