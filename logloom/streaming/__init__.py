@@ -1,9 +1,7 @@
 """Structured Streaming forms of the log jobs.
 
-Order-free answers (duplicate suppression, round scores, range counts, the
+Order-free answers (duplicate suppression, the archive, round scores, range counts, the
 three-way time join) run as native streaming operators.  Answers that depend
-on ``seq`` order run as incremental views (:mod:`logloom.streaming.incremental`):
-rows arrive in any order and ``seq`` may have gaps, so a line cannot be applied
-when it arrives; each micro-batch instead re-answers the logs it touched from
-the rows kept so far.
+on ``seq`` order are folds over a log's lines in Spark's keyed state
+(:mod:`logloom.streaming.keyed`), which takes lines in any order of arrival.
 """
