@@ -9,11 +9,14 @@ runs in pandas, streaming each task's sorted ledgers batch by batch.
 
 from __future__ import annotations
 
+from random import Random
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.parsing import token_count
+from logloom.operators.rope import move_top, rope_of, walk
 from logloom.sources.sinks import stage
 from logloom.sources.tables import distinct_records
 
@@ -254,6 +257,48 @@ def replay(lists: DataFrame, moves: DataFrame) -> DataFrame:
     return _ledger_events(lists, moves).mapInPandas(fold, REPLAY_SCHEMA)
 
 
+JOURNEY_SCHEMA = (
+    "log_id string, start_list int, start_level int, item string, single_list int, single_level int, single_moves bigint, "
+    "block_list int, block_level int, block_moves bigint"
+)
+
+
+def _journey_start():
+    return {"random": Random(0), "single": {}, "block": {}}
+
+
+def _journey_step(state, kind, pos, items, n, src, dst):
+    if kind == LIST_EVENT:
+        drawn = [(int(pos), level, item) for level, item in enumerate(items, 1)]
+        state["single"][int(pos)], state["block"][int(pos)] = (rope_of(drawn, state["random"]) for _ in range(2))
+    elif src != dst and src in state["single"] and dst in state["single"]:
+        move_top(state["single"], int(n), int(src), int(dst), turn=True)
+        move_top(state["block"], int(n), int(src), int(dst), turn=False)
+
+
+def _journey_finish(log_id, state, out):
+    ends = {
+        way: {item: (list_id, level, moves) for list_id, rope in state[way].items() for level, (item, moves) in enumerate(walk(rope), 1)}
+        for way in ("single", "block")
+    }
+    for item, single in ends["single"].items():
+        for column, value in zip(out, (log_id, *item, *single, *ends["block"][item]), strict=True):
+            out[column].append(value)
+
+
+def item_journeys(lists: DataFrame, moves: DataFrame) -> DataFrame:
+    """Where each drawn item lies after both replays, and how many moves carried it.
+
+    Lists are ropes, so a move costs the logarithm of its lists' sizes however many items it takes.
+    """
+    columns = [c.split(" ")[0] for c in JOURNEY_SCHEMA.split(", ")]
+
+    def fold(batches):
+        yield from _fold_ledgers(batches, _journey_start, _journey_step, _journey_finish, columns)
+
+    return _ledger_events(lists, moves).mapInPandas(fold, JOURNEY_SCHEMA)
+
+
 def short_moves(lists: DataFrame, moves: DataFrame) -> DataFrame:
     """Valid moves asking for more items than their source list holds at that point."""
     columns = ["log_id", "seq"]

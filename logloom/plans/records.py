@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.times import utc_day
 from logloom.operators.records import envelope, first_header
 from logloom.sources.locations import job_dir
 from logloom.sources.sinks import merge_keyed, publish, read_versions, stage
@@ -103,16 +104,16 @@ def result_nightly_refresh(spark: SparkSession, tables_dir: str, *, results_root
     tables = {name: read_log(spark, tables_dir, name) for name in LOG_TABLES}
     rules = {"score_rules": read_table(spark, tables_dir, "score_rules")}
     latest = reduce(DataFrame.union, [t.agg(F.max("ts").alias("ts")) for t in tables.values()])
-    day = latest.agg(F.to_date(F.max("ts"))).first()[0]
+    day = latest.agg(utc_day(F.max("ts"))).first()[0]
     name = f"nightly_board/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
     keys = ["log_id", "answer"]
 
     old = board_through(spark, name, F.col("through") < F.lit(day), results_root)
     if old is None:
-        stock = {n: t.where(F.to_date("ts") < F.lit(day)) for n, t in tables.items()}
+        stock = {n: t.where(utc_day("ts") < F.lit(day)) for n, t in tables.items()}
         old = publish(board_of(spark, stock | rules), f"{name}/through={day and day - timedelta(days=1)}", results_root)
 
-    touched = {n: t.where(F.to_date("ts") == F.lit(day)).select("log_id").distinct() for n, t in tables.items()}
+    touched = {n: t.where(utc_day("ts") == F.lit(day)).select("log_id").distinct() for n, t in tables.items()}
     answered = board_of(spark, {n: t.join(touched[n], "log_id", "left_semi") for n, t in tables.items()} | rules)
     asked = reduce(DataFrame.union, [touched[n].select("log_id", F.explode(F.array(*map(F.lit, a))).alias("answer")) for n, a in ANSWERS.items()])
     before = old.join(asked, keys, "left_semi").withColumnRenamed("value", "old_value")

@@ -11,6 +11,7 @@ from logloom.operators.ledger import (
     INT32_MAX,
     classify_lines,
     initial_lists,
+    item_journeys,
     ledger_layout,
     ledger_moves,
     replay,
@@ -91,6 +92,12 @@ def yard_final_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final.select("log_id", "list_id", "single_items", "block_items")
 
 
+def yard_item_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger and drawn item, its place after both replays and the number of moves that carried it."""
+    _, _, lists, moves = _parts(spark, tables_dir)
+    return item_journeys(lists, moves)
+
+
 def yard_move_audit(spark: SparkSession, tables_dir: str, *, results_root: str | None = None) -> DataFrame:
     """Ledger lines after the drawing that are not cleanly applied moves, with the reason."""
     _, _, lists, moves = _parts(spark, tables_dir)

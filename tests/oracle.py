@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -31,6 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, date) and not isinstance(v, datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
         return int(v.value // 1000)
