@@ -29,6 +29,8 @@ from logloom.sources.sinks import stage
 BITS, ROW_BITS = 1 << 26, 1 << 15
 #: Different strings that a task counts before it hands their totals on.
 COUNTED = 500_000
+#: Ranges that the hashes of pairs are counted in: so many, and one more for each ``PAIRS`` words.
+PARTS, PAIRS = 1024, 4_000_000
 #: Leaves of one group.
 LEAVES = 200_000
 #: Bytes of a text as words and ends of pieces: ASCII capitals become small, a tab becomes a blank, and END parts pieces.
@@ -41,30 +43,112 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LETTERS).replace(END, b" \xff ").split()
 
 
-def bitmap(frequent: DataFrame, key: Column) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with those of all hashes of ``key`` set."""
-    at = F.pmod(F.xxhash64(key), F.lit(BITS))
-    rows = frequent.select(at.alias("at")).groupBy(F.floor(F.col("at") / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(F.col("at") % ROW_BITS).alias("bits"))
+def bitmap(positions: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITS`` bits with those of the column ``at`` set."""
+    rows = positions.groupBy(F.floor(F.col("at") / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(F.col("at") % ROW_BITS).alias("bits"))
     out = np.zeros((BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row, bits in rows.collect():
         out[row] = np.frombuffer(bits, np.uint8)
     return out.reshape(-1)
 
 
-class Marks(dict):
-    """Whether a string is in a bitmap, remembered for strings seen before."""
+def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set; hash 0 stands for nothing."""
+    at = hashes % np.uint64(8 * len(bits))
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (hashes != 0)
 
-    def __init__(self, bits: np.ndarray):
-        super().__init__()
-        self.bits = bits
 
-    def __missing__(self, key: bytes) -> bool:
-        at = xxh64_intdigest(key, 42) % (8 * len(self.bits))
+class FrequentWords(dict):
+    """The hashes of a language's words, 0 for rare ones; remembers words seen before."""
+
+    def __init__(self, lang: str, bits: np.ndarray):
+        super().__init__({END: 0})
+        self.key, self.bits = lang.encode() + b"\t", bits
+
+    def __missing__(self, word: bytes) -> int:
+        found = xxh64_intdigest(self.key + word, 42)
+        found *= bool(is_set(self.bits, np.array([found], np.uint64))[0])
         if len(self) >= 2 * COUNTED:
             self.clear()
-        self[key] = found = bool(self.bits[at >> 3] >> (at & 7) & 1)
+            self[END] = 0
+        self[word] = found
         return found
 
+    def pairs(self, words: list[bytes]) -> np.ndarray:
+        """A hash for each pair of neighbours, 0 if one of them is rare."""
+        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        a, b = hashes[:-1], hashes[1:]
+        mixed = (a * np.uint64(0x9E3779B97F4A7C15) ^ b) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed ^ mixed >> np.uint64(32)) * ((a != 0) & (b != 0))
+
+
+class Languages(dict):
+    """The frequent words of each language."""
+
+    def __init__(self, bits: np.ndarray):
+        super().__init__()
+        self.bits = bits
+
+    def __missing__(self, lang: str) -> FrequentWords:
+        self[lang] = FrequentWords(lang, self.bits)
+        return self[lang]
+
+    def __reduce__(self):
+        return Languages, (self.bits,)
+
+
+def frequent_pairs(texts: DataFrame, known: Broadcast, least: int, parts: int) -> DataFrame:
+    """``at``, the place in a bitmap of each pair hash that occurs ``least`` times or more.
+
+    Hashes are counted in ``parts`` ranges.  A task sends those of one range together, sorted, which takes a
+    few bytes for each.
+    """
+    width = np.uint64(-(-(1 << 64) // parts))
+    bits = BITS
+    binary = lambda arrays: pa.array([x.tobytes() for x in arrays], pa.binary())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def rows() -> pa.RecordBatch:
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            waiting.clear()
+            part, first = np.unique(hashes // width, return_index=True)
+            cut = lambda values: binary(np.split(values, first[1:]) if len(first) else [])
+            return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), cut(hashes), cut(counts.astype(np.uint32))], ["part", "hashes", "counts"])
+
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = known.value[lang].pairs(words_of(text))
+                waiting.append(found[found != 0])
+            if sum(map(len, waiting)) >= 8 * COUNTED:
+                yield rows()
+        yield rows()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+
+        def frequent() -> pa.RecordBatch:
+            hashes, counts = (np.concatenate([np.frombuffer(row[k], kind) for row in held]) for k, kind in ((0, np.uint64), (1, np.uint32)))
+            order = hashes.argsort()
+            hashes = hashes[order]
+            first = np.nonzero(np.diff(hashes, prepend=~hashes[:1]))[0]
+            often = hashes[first][np.add.reduceat(counts[order].astype(np.int64), first) >= least]
+            return pa.RecordBatch.from_arrays([pa.array((often % np.uint64(bits)).astype(np.int64))], ["at"])
+
+        for batch in batches:
+            for part, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != current and held:
+                    yield frequent()
+                    held.clear()
+                current = part
+                held.append(row)
+        if held:
+            yield frequent()
+
+    counted_ = texts.mapInArrow(count, "part long, hashes binary, counts binary")
+    return counted_.repartition("part").sortWithinPartitions("part").mapInArrow(add, "at long")
+
 
 def counted(docs: DataFrame, strings) -> DataFrame:
     """``lang, phrase, n``: how often ``strings(lang, words)`` yields each string, with totals of parts of the table still apart."""
@@ -93,22 +177,11 @@ def frequent_only(counts: DataFrame, least: int) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def frequent_neighbours(words: list[bytes], key: bytes, known: Marks) -> Iterator[bytes]:
-    """Pairs of neighbours that are both frequent words."""
-    good = [w != END and known[key + w] for w in words]
-    return (a + b" " + b for a, b, x, y in zip(words, words[1:], good, good[1:], strict=False) if x and y)
-
-
-def suffixes(words: list[bytes], key: bytes, pairs: Marks, longest: int) -> Iterator[bytes]:
+def suffixes(words: list[bytes], pairs: np.ndarray, longest: int) -> Iterator[bytes]:
     """From each frequent pair on, the words up to ``longest`` or the first pair that isn't frequent."""
-    end = 0
-    good = [a != END and b != END and pairs[key + a + b" " + b] for a, b in zip(words, words[1:], strict=False)]
-    for i, first in enumerate(good):
-        if first:
-            end = max(end, i + 1)
-            while end < len(good) and good[end] and end < i + longest - 1:
-                end += 1
-            yield b" ".join(words[i : end + 1])
+    starts, stops = np.nonzero(pairs)[0], np.nonzero(~np.append(pairs, False))[0]
+    ends = np.minimum(stops[np.searchsorted(stops, starts)] + 1, starts + longest)
+    return (b" ".join(words[i:end]) for i, end in zip(starts.tolist(), ends.tolist(), strict=True))
 
 
 def first_words(phrase: Column, count: int | Column) -> Column:
@@ -133,36 +206,44 @@ def grouped_by_prefix(leaves: DataFrame, longest: int) -> DataFrame:
     return leaves
 
 
-def node_totals(leaves: DataFrame, longest: int) -> DataFrame:
-    """``lang, phrase, n`` for all phrases of two words or more: totals of the leaves below each node of the groups' subtrees.
+def node_totals(leaves: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang, phrase, n`` for phrases of two words or more: totals of the leaves below each node of the groups' subtrees.
 
-    Only nodes above the prefix of their group have parts of their total in several groups.
+    A node above the prefix of its group has parts of its total in several groups.  All others are whole, and
+    left out if they are below ``least``.
     """
-    most = LEAVES
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tree = None, Counter()
+        current, tree, found = None, Counter(), []
+
+        def finish() -> None:
+            if tree:
+                lang, _, depth = current
+                found.extend((lang, p, n) for p, n in tree.items() if n >= least or p.count(" ") + 1 < depth)
+                tree.clear()
 
         def rows() -> pa.RecordBatch:
-            columns = [pa.array([current[0]] * len(tree), pa.string()), pa.array(list(tree), pa.string()), pa.array(list(tree.values()), pa.int64())]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), (pa.string(), pa.string(), pa.int64()), strict=True)]
+            found.clear()
             return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
         for batch in batches:
-            for lang, prefix, phrase, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (lang, prefix) != current:
-                    if len(tree) >= most or current and lang != current[0]:  # small groups leave together
-                        yield rows()
-                        tree.clear()
-                    current = lang, prefix
+            for lang, prefix, depth, phrase, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (lang, prefix, depth) != current:
+                    finish()
+                    current = lang, prefix, depth
                 at = phrase.find(" ")
                 while (at := phrase.find(" ", at + 1)) >= 0:
                     tree[phrase[:at]] += n
                 tree[phrase] += n
-        if tree:
+            if found:
+                yield rows()
+        finish()
+        if found:
             yield rows()
 
     placed = grouped_by_prefix(leaves, longest).withColumn("prefix", first_words(F.col("phrase"), F.col("depth")))
-    groups = placed.select("lang", "prefix", "phrase", "n").repartition("lang", "prefix").sortWithinPartitions("lang", "prefix")
+    groups = placed.select("lang", "prefix", "depth", "phrase", "n").repartition("lang", "prefix").sortWithinPartitions("lang", "prefix", "depth")
     return groups.mapInArrow(build, "lang string, phrase string, n long")
 
 
@@ -181,17 +262,17 @@ def find_phrases(
     """
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     context = docs.sparkSession.sparkContext
-    key = F.concat("lang", F.lit("\t"), "phrase")
+    key = F.xxhash64(F.concat("lang", F.lit("\t"), "phrase"))
 
     words = stage(counted(texts, lambda _, words: (w for w in words if w != END)).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word_counts")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent_words = words.where(F.col("n") >= least)
-    known: Broadcast = context.broadcast(Marks(bitmap(frequent_words, key)))
-    neighbours = counted(texts, lambda lang, words: frequent_neighbours(words, lang.encode() + b"\t", known.value))
-    pairs: Broadcast = context.broadcast(Marks(bitmap(frequent_only(neighbours, least), key)))
-    endings = counted(texts, lambda lang, words: suffixes(words, lang.encode() + b"\t", pairs.value, longest))
+    known: Broadcast = context.broadcast(Languages(bitmap(frequent_words.select(F.pmod(key, F.lit(BITS)).alias("at")))))
+    parts = PARTS + sum(r.n for r in sizes.select(F.sum("n").alias("n")).collect() if r.n) // PAIRS
+    pairs: Broadcast = context.broadcast(bitmap(frequent_pairs(texts, known, least, parts)))
+    endings = counted(texts, lambda lang, words: suffixes(words, is_set(pairs.value, known.value[lang].pairs(words)), longest))
     leaves = stage(endings.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase_leaves")
-    phrases = stage(frequent_only(node_totals(leaves, longest), least), "frequent_phrases")
+    phrases = stage(frequent_only(node_totals(leaves, longest, least), least), "frequent_phrases")
 
     counts = phrases.union(frequent_words)
     spaces = F.size(F.split("phrase", " ")) - 1
