@@ -6,8 +6,8 @@ ever.  The directions are the words of a random product code: the coordinates ar
 blocks, each with a small codebook, and a direction is one codeword from each block.  All vectors
 are turned by one random rotation first, so that none has its length in a few blocks only.  A vector
 finds its filters among millions by combining the best codewords block by block and dropping
-every start that can't reach the threshold any more.  Vectors are joined on their filters
-and verified by cosine.
+every start that can't reach the threshold any more.  Several codes are searched, each with a rotation of its own: a
+pair that shares no filter of one code does so in another.  Vectors are joined on their filters and verified by cosine.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from logloom.llm.components import connected_components
 from logloom.sources.sinks import stage
 
-#: Unrelated vectors that a filter holds on average, and filters that a pair at the threshold shares.
-STRANGERS, SHARED = 4.0, 10.0
+#: Independent codes; unrelated vectors that a filter holds on average; filters of one code that a pair at the threshold shares.
+CODES, STRANGERS, SHARED = 8, 4.0, 3.0
 #: Most codewords in one block's codebook, and members of a filter compared in one piece.
 CODEWORDS, PIECE = 1000, 512
 
@@ -77,9 +77,34 @@ class ProductCode:
         return out
 
 
-def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
+class Filters:
+    """The filters of all codes together, numbered apart."""
+
+    def __init__(self, dims: int, count: int, cosine: float):
+        self.codes = [ProductCode(dims, count, cosine, seed) for seed in range(CODES)]
+
+    def filters_of(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The numbers of all filters that each unit vector exceeds, in ascending order."""
+        found = [[(k << 56) + names for names in code.filters_of(vectors)] for k, code in enumerate(self.codes)]
+        return [np.concatenate(names) for names in zip(*found, strict=True)]
+
+
+def packed(rows: np.ndarray) -> list[bytes]:
+    """Vectors as bytes, with 32 bits for each component where these hold them exactly, else 64."""
+    with np.errstate(over="ignore"):
+        short = rows.astype("<f4")
+    return [(s if e else r).tobytes() for s, r, e in zip(short, rows.astype("<f8"), (short == rows).all(axis=1), strict=True)]
+
+
+def unpacked(vectors: list[bytes], dims: int) -> np.ndarray:
+    if len({*map(len, vectors)}) == 1:
+        return np.frombuffer(b"".join(vectors), f"<f{len(vectors[0]) // dims}").reshape(-1, dims).astype(float)
+    return np.array([np.frombuffer(v, f"<f{len(v) // dims}") for v in vectors], float)
+
+
+def unit_rows(vectors: list | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of equal length at length 1 in double precision, and which of them have a direction."""
-    rows = np.array([[np.nan if x is None else x for x in v] for v in vectors], float)
+    rows = vectors if isinstance(vectors, np.ndarray) else np.array([[np.nan if x is None else x for x in v] for v in vectors], float)
     with np.errstate(all="ignore"):
         largest = np.abs(rows).max(axis=1, keepdims=True, initial=0)
         rows = rows / largest  # first, so that squares neither vanish nor overflow
@@ -87,24 +112,22 @@ def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.isfinite(rows).all(axis=1) & np.isfinite(largest[:, 0]) & (largest[:, 0] > 0)
 
 
-def compare(name: int, rows: dict[str, list], cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(dims: int, rows: dict[str, list], cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Compare the members of one filter, or of one pair of its pieces.
 
     Returns how many vectors each member links to, counting a pair only in the first filter that
     its two members share, and the position of the first member that it reaches here.
     """
-    unit, _ = unit_rows(rows["vector"])
+    unit, _ = unit_rows(unpacked(rows["vector"], dims))
     linked, piece = unit @ unit.T >= cosine, np.array(rows["own"])
     np.fill_diagonal(linked, False)
     if len(set(rows["own"])) > 1 or rows["pair"][0][0] != rows["pair"][0][1]:
         linked &= piece[:, None] != piece[None]
     if not linked.any():
         return np.zeros(len(piece), np.int64), np.arange(len(piece))
-    earlier = [[f for f in filters if f < name] for filters in rows["filters"]]
-    column = {f: i for i, f in enumerate({f for filters in earlier for f in filters})}
-    has = np.zeros((len(piece), len(column) + 1), np.float32)
-    for i, filters in enumerate(earlier):
-        has[i, [column[f] for f in filters]] = 1
+    names, column = np.unique(np.frombuffer(b"".join(rows["earlier"]), "<i8"), return_inverse=True)
+    has = np.zeros((len(piece), len(names)), np.float32)
+    has[np.repeat(np.arange(len(piece)), [len(e) // 8 for e in rows["earlier"]]), column] = 1
     links = (linked & (has @ has.T == 0)) @ np.array(rows["copies"])
     root = np.arange(len(piece))
     while True:
@@ -131,34 +154,43 @@ def link_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str =
     count = max(1, unique.count())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[int, ProductCode] = {}
+        codes: dict[int, Filters] = {}
         for batch in batches:
-            names = [[] for _ in range(batch.num_rows)]
+            names, short = [np.zeros(0, np.int64)] * batch.num_rows, [b""] * batch.num_rows
             lists = batch.column("vector").to_pylist()
             by_size: dict[int, list[int]] = {}
             for i, v in enumerate(lists):
                 if v:
                     by_size.setdefault(len(v), []).append(i)
             for dims, members in by_size.items():
-                code = codes.setdefault(dims, None) or ProductCode(dims, count, cosine)
-                codes[dims] = code
+                if dims not in codes:
+                    codes[dims] = Filters(dims, count, cosine)
                 unit, valid = unit_rows([lists[i] for i in members])
-                for i, found in zip(np.array(members)[valid], code.filters_of(unit[valid]), strict=True):
-                    names[i] = found
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.list_(pa.int64()))], [*batch.schema.names, "filters"])
-
-    schema = "vector array<double>, rep bigint, copies bigint, filters array<bigint>"
+                members = np.array(members)[valid]
+                if not len(members):
+                    continue
+                for i, found, own in zip(members, codes[dims].filters_of(unit[valid]), packed(np.array([lists[i] for i in members], float)), strict=True):
+                    names[i], short[i] = found, own
+            sizes = pa.array([len(v or []) for v in lists], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rep"), batch.column("copies"), sizes, pa.array(short, pa.binary()), pa.array(names, pa.list_(pa.int64())), pa.array([n.astype("<i8").tobytes() for n in names], pa.binary())],
+                ["rep", "copies", "dims", "vector", "filters", "names"],
+            )
+
+    schema = "rep bigint, copies bigint, dims int, vector binary, filters array<bigint>, names binary"
     members = stage(unique.mapInArrow(decode, schema).where("size(filters) > 0"), "vector_filters")
-    member = members.select("*", F.size("vector").alias("dims"), F.explode("filters").alias("filter"))
+    # A row goes to each of its filters with the names of those before, which tell where a pair has met already.
+    member = members.select("rep", "copies", "dims", "vector", "names", F.posexplode("filters").alias("at", "filter"))
+    member = member.withColumn("earlier", F.expr("substring(names, 1, 8 * at)")).drop("names", "at")
     pieces = member.groupBy("dims", "filter").agg(F.ceil(F.count("*") / PIECE).alias("pieces"), F.count("*").alias("n")).where("n > 1")
     placed = member.join(pieces, ["dims", "filter"]).withColumn("own", F.pmod(F.xxhash64("rep"), F.col("pieces")))
     pair = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1), lambda k: F.array(F.least(k, "own"), F.greatest(k, "own")))
-    grouped = placed.select("dims", "filter", F.explode(pair).alias("pair"), "own", "rep", "copies", "vector", "filters")
+    grouped = placed.select("dims", "filter", F.explode(pair).alias("pair"), "own", "rep", "copies", "vector", "earlier")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, rows in groups(batches):
             if len(rows["rep"]) > 1:
-                links, root = compare(key[1], rows, cosine)
+                links, root = compare(key[0], rows, cosine)
                 reps = np.array(rows["rep"])
                 some = (links > 0) | (root != np.arange(len(root)))
                 yield pa.RecordBatch.from_arrays([pa.array(reps[some]), pa.array(links[some]), pa.array(reps[root[some]])], ["rep", "links", "reached"])
