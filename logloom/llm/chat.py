@@ -1,9 +1,8 @@
 """Conversations as training text, with a template that can always be read back.
 
-A turn is written as ``<s>role<t>text</s>``.  Where a role or text holds one of these marks, the
-rendered turn does not parse into the same turn again; then each ``<`` of a mark in it gets a
-backslash, and one more where there are some already, which the parser takes off again.  Every
-text is thus recovered exactly, and no text can open or close a turn.
+A turn is written as ``<s>role<t>text</s>``.  In a role or text each ``<`` of one of these marks gets a
+backslash, and one more where there are some already, which the parser takes off again.  No text can thus open or
+close a turn.  Each conversation is parsed again when it is written, and must give its own turns.
 """
 
 from __future__ import annotations
@@ -53,23 +52,20 @@ def format_conversations(
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     render = lambda role, text: F.concat(F.lit("<s>"), role, F.lit("<t>"), text, F.lit("</s>"))
-    plain = render(F.col("role"), F.col("text"))
-    same = parse_turns(plain) == F.array(F.struct("role", "text"))
-    rendered = rows.select("id", "turn", "role", "text", same.alias("same")).select(
-        "id", "turn", "role", "text",
-        F.when(F.col("same"), F.col("role")).otherwise(escape(F.col("role"))).alias("shown_role"),
-        F.when(F.col("same"), F.col("text")).otherwise(escape(F.col("text"))).alias("shown_text"),
-    )
+    rendered = rows.withColumns({"shown_role": escape(F.col("role")), "shown_text": escape(F.col("text"))})
     order = Window.partitionBy("id").orderBy("turn", "role", "text")
     size = F.length("shown_role") + F.length("shown_text") + F.lit(len("<s><t></s>"))
     begin = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int") - F.length("shown_text") - F.lit(len("</s>"))
     placed = rendered.select(
         "id", F.row_number().over(order).alias("at"), render(F.col("shown_role"), F.col("shown_text")).alias("piece"),
+        F.struct("role", "text").alias("source"),
         F.when(F.col("role") == learned, F.struct(begin.alias("begin"), (begin + F.length("shown_text")).alias("end"))).alias("loss"),
     )
-    grouped = placed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "piece", "loss"))).alias("turns"))
-    return grouped.select(
+    grouped = placed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "piece", "source", "loss"))).alias("turns"))
+    joined = grouped.withColumn("formatted", F.array_join("turns.piece", ""))
+    same = parse_turns(F.col("formatted")) == F.col("turns.source")
+    return joined.select(
         F.col("id").alias(id_column),
-        F.array_join("turns.piece", "").alias("formatted"),
+        F.when(same, F.col("formatted")).otherwise(F.raise_error(F.lit("a formatted conversation does not give its own turns"))).alias("formatted"),
         F.filter("turns.loss", lambda s: s.isNotNull()).alias("loss_spans"),
     )

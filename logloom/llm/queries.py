@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import bpe, decontamination, embedding_dedup, line_dedup, packing, phrases, quality, secrets, sharding, simhash, token_files
+from logloom.llm import bpe, chat, decontamination, embedding_dedup, line_dedup, packing, phrases, quality, secrets, sharding, simhash, token_files
 from logloom.sources.locations import job_dir, run_id
 from logloom.sources.tables import read_table
 
@@ -127,3 +127,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words attract each other most."""
     return phrases.find_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest the turns and the learned text that are read back from the result."""
+    out = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(F.col("formatted")))
+    loss = chat.loss_text(F.col("formatted"), F.col("loss_spans"))
+    digest = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return out.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(digest, 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
