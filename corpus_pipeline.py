@@ -31,9 +31,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows with equal ids are rows of their own, of which one at most stays in a group.  A row without an id stays only if no
+    other row of its group has one.
+    """
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(rows, "row", "text", shingle_words=3, max_bits=2)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(best.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def runs_of_earlier_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def without(text: str, cuts: str) -> Column:
-    """``text`` without the words of ``cuts``, ascending ``(begin, end)`` that don't touch, and the numbers of the lines these stood in."""
+    """``text`` without the words of ``cuts``, ascending ``(begin, end)`` that don't touch, and the number of lines these stood in."""
     words = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\s*\S+|\s+"), F.lit(0))  # with the space before each; the last is the space at the end
     space = lambda word: F.regexp_extract(word, r"^\s*", 0)
 
@@ -96,9 +96,19 @@ def without(text: str, cuts: str) -> Column:
             joint = F.regexp_replace(F.concat(space(F.get(w, cut["begin"])), F.lit("|"), space(word)), JOINT, "")
             return F.concat(joint, F.regexp_replace(word, r"^\s+", ""), F.array_join(F.slice(w, cut["end"] + 2, F.greatest(until - cut["end"] - 1, F.lit(0))), ""))
 
-        line = lambda at: F.regexp_count(F.array_join(F.slice(w, 1, at + 1), ""), F.lit("\n")) - 1
+        ends = lambda begin, end: F.regexp_count(F.array_join(F.slice(w, begin + 1, end - begin), ""), F.lit("\n"))
+
+        def count(seen: Column, cut: Column) -> Column:
+            """Go on counting line ends from the last cut, so that each word is looked at once."""
+            first = seen["line"] + ends(seen["at"], cut["begin"] + 1)
+            lines = F.struct(first.alias("first"), ends(cut["begin"] + 1, cut["end"]).alias("more"))
+            return bind(lines, lambda n: F.struct(
+                cut["end"].alias("at"), (n["first"] + n["more"]).alias("line"),
+                (seen["touched"] + n["more"] + F.when(n["first"] == seen["line"], 0).otherwise(1)).alias("touched"),
+            ))
         padded = F.concat(F.array_join(F.slice(w, 1, F.get(F.col(cuts), F.lit(0))["begin"]), ""), F.array_join(F.transform(cuts, after), ""))
-        touched = F.array_distinct(F.flatten(F.transform(cuts, lambda c: F.sequence(line(c["begin"]), line(c["end"] - 1)))))
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("line"), F.lit(0).alias("touched"))
+        touched = F.aggregate(cuts, start, count)["touched"]
         return F.struct(F.regexp_replace(padded, r"\A\n|\n\z", "").alias("text"), touched.alias("lines"))
 
     return bind(words, rest)
@@ -125,5 +135,5 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     rest = both.select(*kept, F.when(F.col("_cuts").isNotNull(), without(text_column, "_cuts")).alias("_rest"))
     return rest.select(
         *[F.when(F.col("_rest").isNull(), F.col(c)).otherwise(F.col("_rest.text")).alias(c) if c == text_column else c for c in kept],
-        F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_rest.lines"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0)).alias("n_lines"), F.coalesce("_rest.lines", F.lit(0)).alias("n_removed"),
     )

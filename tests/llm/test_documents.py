@@ -139,6 +139,16 @@ def test_line_ends_around_deleted_passages(spark):
     assert got == {0: (PASSAGE, 1, 0), 1: ("one two", 1, 1), 2: ("three\nfour\n", 3, 1), 3: ("\n five\nsix", 3, 1), 4: ("\n", 3, 1), 5: ("a\nb", 4, 2)}
 
 
+def test_many_passages_in_a_long_text(spark):
+    """Line ends are counted once, so thousands of cuts take seconds."""
+    passage = [" ".join(f"p{k}w{i}" for i in range(10)) for k in range(4000)]
+    long = "".join(f"own{k}\n{p}\nmore{k} " for k, p in enumerate(passage))
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame([(1, "\n".join(passage)), (2, long)], "doc_id long, text string"), min_words=10)
+    left = {r.doc_id: r for r in found.collect()}
+    assert left[2].text.split() == [w for k in range(4000) for w in (f"own{k}", f"more{k}")]
+    assert (left[1].n_removed, left[2].n_removed) == (0, 4000)
+
+
 def test_encoding_equals_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = bpe.read_ranks(path)
