@@ -24,14 +24,11 @@ def log_health_report(
 ) -> DataFrame:
     """Per source table and log: records, repeats, placeholders, late records and time range."""
     keys = ["source", "log_id"]
-    rows = clustered(with_bucket(all_logs(spark, tables_dir), "seq", bucket_width), keys)
-    distinct = rows.groupBy(*keys, BUCKET, "seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("line", ignorenulls=False).alias("line"),
-        F.first("ts").alias("ts"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("max_ts"),
-    )
+    # One struct, so that both passes of the scan need the same columns and share one shuffle of the tables.
+    record = F.struct("ts", F.col("line").isNull().alias("placeholder")).alias("record")
+    rows = clustered(with_bucket(all_logs(spark, tables_dir).select(*keys, "seq", record), "seq", bucket_width), keys)
+    copies = rows.groupBy(*keys, BUCKET, "seq").agg(F.count(F.lit(1)).alias("copies"), F.max("record").alias("record"))
+    distinct = copies.select(*keys, BUCKET, "seq", "copies", "record.*")
     timed = prefix_scan(
         distinct, keys, ["seq"], [Scan("stream_time", "max", F.col("ts"), inclusive=False)], bucket_width, bucketed=True
     )
@@ -39,10 +36,10 @@ def log_health_report(
         F.sum("copies").cast("bigint").alias("records"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_seq"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
-        F.count_if(F.col("line").isNull()).cast("bigint").alias("placeholders"),
+        F.count_if("placeholder").cast("bigint").alias("placeholders"),
         F.count_if(F.col("ts") < F.col("stream_time")).cast("bigint").alias("late"),
-        F.min("min_ts").alias("first_ts"),
-        F.max("max_ts").alias("last_ts"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
 
