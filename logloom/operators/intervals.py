@@ -7,6 +7,7 @@ grow with the width of a range.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,3 +112,44 @@ def coverage_profile(
     scans = [Scan("lo", "last", F.col("at"), inclusive=False), Scan("depth", "sum", F.col("step"), inclusive=False)]
     swept = prefix_scan(turns, keys, ["at", "behind"], scans, bucket_width).where("lo is not null")
     return swept.select(*keys, "lo", (F.col("at") - 1 + F.col("behind")).alias("hi"), F.col("depth").cast("bigint").alias("depth"))
+
+
+def smallest_cover(ranges: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Per log, the fewest of its non-empty ranges ``log_id, seq, side, lo, hi`` that cover all it covers, with their ``place``.
+
+    Going up from the smallest integer that isn't covered yet, the range that reaches furthest is taken
+    (on ties that with the smallest ``seq``, then ``side``).  Ranges that end before an earlier one can't be taken; they are
+    dropped by a bucketed scan, so the last step, which goes through a log in order, reads only
+    ranges that each reach at least as far as all before.  ``lo`` must be non-negative.
+    """
+    best = F.max(F.struct("hi", (-F.col("seq")).alias("seq"), (-F.col("side")).alias("side"))).alias("best")
+    widest = ranges.where(F.col("lo") <= F.col("hi")).groupBy("log_id", "lo").agg(best).select("log_id", "lo", "best.*")
+    scan = Scan("_before", "max", F.col("hi"), inclusive=False)
+    steps = prefix_scan(widest, ["log_id"], ["lo"], [scan], bucket_width).where("_before is null or hi >= _before")
+    ordered = steps.select("log_id", "lo", "hi", "seq", "side").repartition("log_id").sortWithinPartitions("log_id", "lo")
+    chosen = "log_id string, place bigint, seq bigint, side int, lo bigint, hi bigint"
+    return ordered.mapInPandas(_take_furthest, chosen)
+
+
+def _take_furthest(batches):
+    """Go through ranges by log and ``lo``; ``seq`` and ``side`` are negative, so the largest tuple is the one to take."""
+    log, place, covered, need, best = None, 0, -1, 0, None
+
+    def taken():
+        hi, seq, side, lo = best
+        return log, place + 1, -seq, -side, lo, hi
+
+    for batch in batches:
+        out = []
+        for log_id, lo, hi, seq, side in batch.itertuples(index=False, name=None):
+            if best and (log_id != log or lo > need):
+                out.append(taken())
+                place, covered, best = place + 1, best[0], None
+            if log_id != log:
+                log, place, covered = log_id, 0, -1
+            if hi > covered:
+                need = need if best else max(lo, covered + 1)
+                best = max(best or (-1,), (hi, seq, side, lo))
+        yield pd.DataFrame(out, columns=["log_id", "place", "seq", "side", "lo", "hi"])
+    if best:
+        yield pd.DataFrame([taken()], columns=["log_id", "place", "seq", "side", "lo", "hi"])

@@ -13,6 +13,7 @@ from logloom.operators.intervals import (
     parse_range_pair,
     shared_size,
     size,
+    smallest_cover,
     union_size,
 )
 from logloom.operators.ordered import DEFAULT_BUCKET_WIDTH
@@ -94,12 +95,7 @@ def range_shared_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_section_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per parsed pair, side and integer section of that side's range."""
-    t = _typed(spark, tables_dir).where("valid")
-    sides = F.array(
-        F.struct(F.lit(1).alias("side"), F.col("lo1").alias("lo"), F.col("hi1").alias("hi")),
-        F.struct(F.lit(2).alias("side"), F.col("lo2").alias("lo"), F.col("hi2").alias("hi")),
-    )
-    per_side = t.select("log_id", "seq", F.inline(sides))
+    per_side = _both_sides(spark, tables_dir)
     # A wide range is cut into blocks first, each of which is one array of sections.
     starts = F.sequence("lo", "hi", F.lit(EXPAND_BLOCK))
     blocks = per_side.where("lo <= hi").select("log_id", "seq", "side", "hi", F.explode(starts).alias("lo"))
@@ -115,12 +111,12 @@ def range_union_coverage(
 
 
 def _both_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both ranges of every parsed line: ``log_id, lo, hi``."""
+    """Both ranges of every parsed line: ``log_id, seq, side, lo, hi``."""
     sides = F.array(
-        F.struct(F.col("lo1").alias("lo"), F.col("hi1").alias("hi")),
-        F.struct(F.col("lo2").alias("lo"), F.col("hi2").alias("hi")),
+        F.struct(F.lit(1).alias("side"), F.col("lo1").alias("lo"), F.col("hi1").alias("hi")),
+        F.struct(F.lit(2).alias("side"), F.col("lo2").alias("lo"), F.col("hi2").alias("hi")),
     )
-    return _typed(spark, tables_dir).where("valid").select("log_id", F.inline(sides))
+    return _typed(spark, tables_dir).where("valid").select("log_id", "seq", F.inline(sides))
 
 
 def range_coverage_profile(
@@ -130,6 +126,13 @@ def range_coverage_profile(
     return coverage_profile(_both_sides(spark, tables_dir), ["log_id"], bucket_width)
 
 
+def range_smallest_roster(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Per range log, the fewest ranges that still cover every section covered by all of them."""
+    return smallest_cover(_both_sides(spark, tables_dir), bucket_width)
+
+
 RANGES_SQL = r"""
 WITH rec AS (SELECT DISTINCT log_id, seq, line FROM range_logs WHERE line IS NOT NULL),
 m AS (
