@@ -1,10 +1,14 @@
-"""Removal of passages that stand in the corpus before, by winnowing over word hashes.
+"""Removal of passages that stand in the corpus before, by winnowing.
 
-A passage is a run of at least ``min_words`` words, wherever it starts and ends in its lines.  Every stretch of
-half that size has a hash, and the smallest hash among the stretches of each run of ``min_words`` words
-is a fingerprint.  Two copies of a passage therefore have a fingerprint in common, while the corpus keeps only a few
-per document.  Around the fingerprints that documents share, all runs of ``min_words`` words are
-compared, and words in a run that stands in an earlier document are deleted.  Within one document only passages of
+A passage is a run of at least ``min_words`` words, wherever it starts and ends in its lines.  Line ends move
+when text is copied, so texts are cut into lines of their own, which begin where the words say so: at the word with the smallest hash
+among the first half of a run.  Every run of ``min_words`` words holds such a beginning with half a run behind it, and the hash
+of that half is its fingerprint; the corpus keeps only a few per document.
+
+Documents with a fingerprint in common are compared around it, in both directions, as far as a run can reach.  Mostly all of
+that is equal to an earlier document and one hash tells so.  Only where it isn't, at the ends of a passage or around an
+altered word, runs are compared one by one, and once for all documents that are equal there.  Words in a run that stands
+in an earlier document are deleted.  Within one document only passages of
 whole lines count as repeated, since prose repeats its phrases.
 """
 
@@ -17,8 +21,8 @@ from pyspark.sql import functions as F
 
 from logloom.sources.sinks import stage
 
-#: With more shared fingerprints than this, all runs of a document are compared, as looking each one up would take longer.
-LOOKED_UP = 100
+#: Bits of a number that hold the place of a word; the bits above hold its hash.
+PLACE_BITS = 30
 #: White space on both sides of a deleted passage, parted by "|": of two line ends one goes, and else a line end outlasts spaces.
 JOINT = r"\n[^\n]*\|[^\n]*(?=\n)|^[^\n]*\|(?=[^\n]*\n)|\|[^\n]*\z"
 
@@ -28,12 +32,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def over_runs(values: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each ``length`` neighbours of an array, their combination, by doubling; overlaps must not matter."""
+def word_hashes(text: str) -> Column:
+    return F.transform(F.array_remove(F.split(text, r"\s+"), ""), lambda w: F.xxhash64(w))
+
+
+def least_of_neighbours(values: Column, length: int) -> Column:
+    """For each ``length`` neighbours of an array, the smallest, by doubling."""
 
     def joined(step: int) -> Callable[[Column], Column]:
         rest = lambda v: F.greatest(F.size(v) - step, F.lit(0))
-        return lambda v: F.zip_with(F.slice(v, 1, rest(v)), F.slice(v, step + 1, rest(v)), combine)
+        return lambda v: F.zip_with(F.slice(v, 1, rest(v)), F.slice(v, step + 1, rest(v)), lambda a, b: F.least(a, b))
 
     done = 1
     while done < length:
@@ -43,29 +51,49 @@ def over_runs(values: Column, length: int, combine: Callable[[Column, Column], C
     return values
 
 
-def word_hashes(text: str) -> Column:
-    return F.transform(F.array_remove(F.split(text, r"\s+"), ""), lambda w: F.xxhash64(w))
-
-
 def fingerprints(hashes: Column, min_words: int) -> Column:
-    """The fingerprint of each run of ``min_words`` words."""
+    """``at, print, around, reach`` for each beginning: its place, the hash of half a run from there, the hash of
+    all words that runs with this half can reach, and how many of these come from there on."""
     half = (min_words + 1) // 2
-    return over_runs(over_runs(hashes, half, lambda a, b: F.xxhash64(a, b)), min_words - half + 1, lambda a, b: F.least(a, b))
+    before = min_words - half  # words of a run that can stand before its beginning
+
+    def of(h: Column) -> Column:
+        starts = F.when(F.size(h) >= min_words, F.slice(h, 1, F.greatest(F.size(h) - half + 1, F.lit(0))))
+        placed = F.transform(starts, lambda x, i: F.shiftleft(x, PLACE_BITS).bitwiseOR(i.cast("bigint")))
+        first = F.transform(F.array_distinct(least_of_neighbours(placed, before + 1)), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
+        around = lambda at: F.slice(h, F.greatest(at - before, F.lit(0)) + 1, F.least(at, F.lit(before)) + min_words)
+        return F.transform(first, lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(h, at + 1, half)).alias("print"), F.xxhash64(F.least(at, F.lit(before)), around(at)).alias("around"),
+            F.least(F.size(h) - at, F.lit(min_words)).alias("reach"),
+        ))
+
+    return bind(hashes, of)
 
 
 def runs_of_earlier_documents(docs: DataFrame, min_words: int) -> DataFrame:
-    """For ``docs(id, text)``: ``id, at``, the first words (from 0) of runs of ``min_words`` words that a smaller id holds too."""
-    long = docs.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)
-    prints = stage(long.select("id", F.explode(F.array_distinct(fingerprints(word_hashes("text"), min_words))).alias("print")), "fingerprints")
+    """For ``docs(id, text)``: ``id, at``, the first words (from 0) of runs of ``min_words`` words that a smaller id holds too.
+
+    Of runs that follow each other closely, the first and the last are enough.
+    """
+    before = min_words // 2
     several = lambda df, key: df.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    shared = prints.join(several(prints, "print"), "print").groupBy("id").agg(F.collect_set("print").alias("shared"))
-    near = long.join(shared, "id")
-    runs = bind(word_hashes("text"), lambda h: F.zip_with(
-        over_runs(h, min_words, lambda a, b: F.xxhash64(a, b)), fingerprints(h, min_words),
-        lambda run, p: F.when((F.size("shared") > LOOKED_UP) | F.array_contains("shared", p), run),
+    prints = stage(docs.select("id", F.inline(fingerprints(word_hashes("text"), min_words))), "fingerprints")
+    shared = stage(prints.join(several(prints, "print").select("print"), "print"), "shared_fingerprints")
+    # One document stands for all that are equal around a fingerprint: the first.
+    firsts = shared.groupBy("print", "around").agg(F.min("id").alias("first_id"))
+    varied = firsts.groupBy("print").agg((F.min("around") < F.max("around")).alias("varied"))
+    met = stage(shared.join(firsts.join(varied, "print"), ["print", "around"]).where("id > first_id or varied"), "met_fingerprints")
+    ends = F.array(F.greatest(F.col("at") - before, F.lit(0)), F.col("at") + F.col("reach") - min_words)
+    whole = met.where("id > first_id").select("id", F.explode(ends).alias("at"))
+
+    open_ends = met.where("id = first_id").groupBy("id").agg(F.collect_set("at").alias("places"))
+    near = lambda at: F.sequence(F.greatest(at - before, F.lit(0)), at)
+    runs = bind(word_hashes("text"), lambda h: F.transform(
+        F.filter(F.array_distinct(F.flatten(F.transform("places", near))), lambda i: i <= F.size(h) - min_words),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(h, i + 1, min_words)).alias("run")),
     ))
-    runs = stage(near.select("id", F.posexplode(runs).alias("at", "run")).where("run is not null"), "runs")
-    return runs.join(several(runs, "run"), "run").where("id > first_id").select("id", "at")
+    runs = stage(docs.join(open_ends, "id").select("id", F.inline(runs)), "runs")
+    return whole.union(runs.join(several(runs, "run"), "run").where("id > first_id").select("id", "at"))
 
 
 def runs_of_earlier_lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -86,7 +114,7 @@ def runs_of_earlier_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def without(text: str, cuts: str) -> Column:
-    """``text`` without the words of ``cuts``, ascending ``(begin, end)`` that don't touch, and the number of lines these stood in."""
+    """``text`` without the words of ``cuts``, ascending ``(begin, end)`` that don't touch, and the number of lines these stood in; NULL if they end behind it."""
     words = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\s*\S+|\s+"), F.lit(0))  # with the space before each; the last is the space at the end
     space = lambda word: F.regexp_extract(word, r"^\s*", 0)
 
@@ -109,7 +137,8 @@ def without(text: str, cuts: str) -> Column:
         padded = F.concat(F.array_join(F.slice(w, 1, F.get(F.col(cuts), F.lit(0))["begin"]), ""), F.array_join(F.transform(cuts, after), ""))
         start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("line"), F.lit(0).alias("touched"))
         touched = F.aggregate(cuts, start, count)["touched"]
-        return F.struct(F.regexp_replace(padded, r"\A\n|\n\z", "").alias("text"), touched.alias("lines"))
+        rest = F.struct(F.regexp_replace(padded, r"\A\n|\n\z", "").alias("text"), touched.alias("lines"))
+        return F.when(F.element_at(cuts, -1)["end"] < F.size(w), rest)
 
     return bind(words, rest)
 
@@ -122,7 +151,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     ``n_lines`` and ``n_removed``, ints: all lines, and those deleted or cut (replacing any of these names);
     a text that is repeated as a whole becomes empty.  Null texts stay null with no lines.  Rows
     with a null id are left as they are.  Rows with equal ids are not compared with each other, and
-    what is deleted from one is deleted from all.
+    what is deleted from one is deleted from all that are long enough.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     runs = runs_of_earlier_documents(texts, min_words).union(runs_of_earlier_lines(texts, min_words))
