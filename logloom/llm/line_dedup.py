@@ -36,12 +36,11 @@ def word_hashes(text: str) -> Column:
     return F.transform(F.array_remove(F.split(text, r"\s+"), ""), lambda w: F.xxhash64(w))
 
 
-def least_of_neighbours(values: Column, length: int) -> Column:
-    """For each ``length`` neighbours of an array, the smallest, by doubling."""
+def least_of_next(values: Column, length: int) -> Column:
+    """For each value of an array, the smallest of ``length`` from there on (fewer at the end), by doubling."""
 
     def joined(step: int) -> Callable[[Column], Column]:
-        rest = lambda v: F.greatest(F.size(v) - step, F.lit(0))
-        return lambda v: F.zip_with(F.slice(v, 1, rest(v)), F.slice(v, step + 1, rest(v)), lambda a, b: F.least(a, b))
+        return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step)))
 
     done = 1
     while done < length:
@@ -53,17 +52,20 @@ def least_of_neighbours(values: Column, length: int) -> Column:
 
 def fingerprints(hashes: Column, min_words: int) -> Column:
     """``at, print, around, reach`` for each beginning: its place, the hash of half a run from there, the hash of
-    all words that runs with this half can reach, and how many of these come from there on."""
+    the other words that runs with this half can reach, and how many words these have from there on at most."""
     half = (min_words + 1) // 2
     before = min_words - half  # words of a run that can stand before its beginning
 
     def of(h: Column) -> Column:
+        # Single words would do, but frequent ones with a small hash would make many beginnings.
+        phrase = lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, min(half, 3))])
         starts = F.when(F.size(h) >= min_words, F.slice(h, 1, F.greatest(F.size(h) - half + 1, F.lit(0))))
-        placed = F.transform(starts, lambda x, i: F.shiftleft(x, PLACE_BITS).bitwiseOR(i.cast("bigint")))
-        first = F.transform(F.array_distinct(least_of_neighbours(placed, before + 1)), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
-        around = lambda at: F.slice(h, F.greatest(at - before, F.lit(0)) + 1, F.least(at, F.lit(before)) + min_words)
+        placed = F.transform(starts, lambda x, i: F.shiftleft(phrase(x, i), PLACE_BITS).bitwiseOR(i.cast("bigint")))
+        first = F.transform(F.array_distinct(least_of_next(placed, before + 1)), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
+        left = lambda at: F.slice(h, F.greatest(at - before, F.lit(0)) + 1, F.least(at, F.lit(before)))
         return F.transform(first, lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(h, at + 1, half)).alias("print"), F.xxhash64(F.least(at, F.lit(before)), around(at)).alias("around"),
+            at.alias("at"), F.xxhash64(F.slice(h, at + 1, half)).alias("print"),
+            F.xxhash64(F.least(at, F.lit(before)), left(at), F.slice(h, at + half + 1, before)).alias("around"),
             F.least(F.size(h) - at, F.lit(min_words)).alias("reach"),
         ))
 
