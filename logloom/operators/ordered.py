@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKET = "_bucket"
+#: Rows that one task sorts at most, unless one bucket has more.
+TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,26 +37,37 @@ def with_bucket(df: DataFrame, order: str, width: int) -> DataFrame:
     return df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)).cast("bigint"))
 
 
-def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+def tasks_for(rows: DataFrame | int, session: SparkSession | None = None) -> int:
+    """Tasks to deal ``rows`` (or so many rows of ``session``) to, so that what each one sorts stays small.
+
+    Spark's own number of shuffle partitions is fixed, so with it a task's share would grow with the table.
+    """
+    n, session = (rows, session) if isinstance(rows, int) else (rows.count(), rows.sparkSession)
+    return max(int(session.conf.get("spark.sql.shuffle.partitions")), -(-n // TASK_ROWS))
+
+
+def clustered(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """Hash-partition rows by ``keys`` plus the bucket, so scans, joins and
     de-duplication keyed on a superset reuse one shuffle.
 
     Keys are never null.  Saying so before the shuffle keeps a later join on them from
     adding that filter to one of its sides only, which would shuffle the rows twice.
+
+    ``tasks`` comes from :func:`tasks_for` where the rows are many.
     """
     present = F.col(BUCKET).isNotNull()
     for key in keys:
         present = present & F.col(key).isNotNull()
-    return df.where(present).repartition(*keys, BUCKET)
+    return df.where(present).repartition(*([tasks] if tasks else []), *keys, BUCKET)
 
 
-def dedupe_clustered(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+def dedupe_clustered(df: DataFrame, keys: list[str], order: str, tasks: int | None = None) -> DataFrame:
     """Cluster by (keys, bucket) and keep one row per (keys, order value).
 
     Because the partitioning keys are a subset of the de-duplication keys, the
     de-duplication runs inside the same shuffle as the later scan.
     """
-    return clustered(df, keys).dropDuplicates([*keys, BUCKET, order])
+    return clustered(df, keys, tasks).dropDuplicates([*keys, BUCKET, order])
 
 
 def _bucket_summary(kind: str, col: Column, order_cols: list[str]) -> Column:
