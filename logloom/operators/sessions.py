@@ -18,6 +18,7 @@ from logloom.operators.ordered import (
     Scan,
     dedupe_clustered,
     prefix_scan,
+    tasks_for,
     with_bucket,
 )
 
@@ -46,7 +47,7 @@ def typed_tally(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Da
 
 def cluster_records(rows: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """One row per (log_id, seq), clustered by (log, bucket)."""
-    return dedupe_clustered(with_bucket(rows, "seq", bucket_width), ["log_id"], "seq")
+    return dedupe_clustered(with_bucket(rows, "seq", bucket_width), ["log_id"], "seq", tasks_for(rows))
 
 
 def number_groups(typed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
+from logloom.operators.sessions import cluster_records
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -27,3 +28,7 @@ def plan(df, capsys):
 
 def test_stream_time_takes_more_tasks_for_more_rows(logs, capsys):
     assert ", 31), REPARTITION_BY_NUM" in plan(with_stream_time(logs), capsys)
+
+
+def test_typed_records_take_more_tasks_for_more_rows(logs, capsys):
+    assert ", 31), REPARTITION_BY_NUM" in plan(cluster_records(logs), capsys)
