@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.ordered import tasks_for
+
 
 def busiest_window(df: DataFrame, keys: list[str], order: str, ts: str, seconds: int, bucket_seconds: int = 60) -> DataFrame:
     """Per key, ``peak bigint``, the most records with times from ``t - seconds`` to ``t``, and ``peak_at``, the first such ``t``.
@@ -21,7 +23,7 @@ def busiest_window(df: DataFrame, keys: list[str], order: str, ts: str, seconds:
     at = F.unix_micros(F.col(ts))
     timed = df.select(*keys, order, at.alias("at"), F.floor(at / F.lit(width)).cast("bigint").alias("own"))
     buckets = F.when(F.col("at") + reach >= (F.col("own") + 1) * width, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
-    placed = timed.select("*", F.explode(buckets).alias("bucket")).repartition(*keys, "bucket")
+    placed = timed.select("*", F.explode(buckets).alias("bucket")).repartition(tasks_for(df), *keys, "bucket")
     per_time = placed.dropDuplicates([*keys, "bucket", order]).groupBy(*keys, "bucket", "own", "at").agg(F.count(F.lit(1)).alias("n"))
     window = Window.partitionBy(*keys, "bucket").orderBy("at").rangeBetween(-reach, 0)
     counted = per_time.withColumn("n", F.sum("n").over(window)).where(F.col("own") == F.col("bucket"))

@@ -9,6 +9,7 @@ import pytest
 from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
 from logloom.operators.sessions import cluster_records
+from logloom.operators.windows import busiest_window
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -26,6 +27,10 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_busiest_window_takes_more_tasks_for_more_rows(logs, capsys):
+    assert ", 31), REPARTITION_BY_NUM" in plan(busiest_window(logs, ["log_id"], "seq", "ts", 10), capsys)
+
+
 def test_stream_time_takes_more_tasks_for_more_rows(logs, capsys):
     assert ", 31), REPARTITION_BY_NUM" in plan(with_stream_time(logs), capsys)
 
