@@ -10,6 +10,7 @@ from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
+from logloom.streaming.jobs import archive
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -37,3 +38,10 @@ def test_stream_time_takes_more_tasks_for_more_rows(logs, capsys):
 
 def test_typed_records_take_more_tasks_for_more_rows(logs, capsys):
     assert ", 31), REPARTITION_BY_NUM" in plan(cluster_records(logs), capsys)
+
+
+def test_archive_takes_in_copies_once(logs, tmp_path):
+    rows = logs.selectExpr("*", "'tally_logs' source")
+    for part in (rows.where("seq < 200"), rows.where("seq >= 100").unionAll(rows.where("seq = 300")), rows):
+        archive(part, f"{tmp_path}/archive")
+    assert sorted(r.seq for r in logs.sparkSession.read.parquet(f"{tmp_path}/archive").collect()) == list(range(310))
