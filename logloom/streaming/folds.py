@@ -168,45 +168,3 @@ class TreeUsage:
         root = totals.get(("/",))
         large = [] if root is None else [t for t in totals.values() if t > self.needed - (self.disk - root)]
         return [(sum(t for t in totals.values() if t < self.small), min(large, default=None), False)], memory
-
-
-class WindowCounts:
-    """Records in time windows, on time or late.  A value is a record's time in microseconds.
-
-    A record is late if its window ends at or before the largest time of the records before it.
-    """
-
-    columns = "window bigint, late_seq bigint, on_time bigint, late bigint"
-
-    def __init__(self, seconds: int):
-        self.width = seconds * 1_000_000
-
-    def start(self) -> dict:
-        return {"latest": None}
-
-    def step(self, carry: dict, parts: dict, value: str) -> None:
-        seq, at = map(int, value.split(" "))
-        window, latest = at // self.width, carry["latest"]
-        late = latest is not None and (window + 1) * self.width <= latest
-        parts.setdefault(str(window), [0, 0])[late] += 1
-        if late:
-            parts[f"{window} {seq}"] = [0, 1]
-        carry["latest"] = at if latest is None else max(at, latest)
-
-    def publish(self, old: list[dict], new: list[dict], carry: dict, memory: dict) -> tuple[list[tuple], dict]:
-        """Windows whose counts changed, and each record (with ``late_seq``) that became late or no longer is."""
-        change: dict[str, list[int]] = {}
-        for sign, parts in [*((-1, p) for p in old), *((1, p) for p in new)]:
-            for key, counts in parts.items():
-                held = change.setdefault(key, [0, 0])
-                held[:] = [a + sign * b for a, b in zip(held, counts, strict=True)]
-        found = []
-        for key, counts in change.items():
-            if counts != [0, 0]:
-                now = [a + b for a, b in zip(memory.pop(key, [0, 0]), counts, strict=True)]
-                gone = now == [0, 0]
-                if not gone:
-                    memory[key] = now
-                window, _, seq = key.partition(" ")
-                found.append((int(window), int(seq) if seq else None, *now, gone))
-        return found, memory
