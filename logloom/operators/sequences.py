@@ -13,28 +13,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, with_bucket
-from logloom.sources.sinks import stage
+from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, tasks_for, with_bucket
 from logloom.sources.tables import distinct_records
 
 
-def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """``log_id, pos, symbol``: one row per code point of each log's joined sequence."""
+def _placed_lines(logs: DataFrame, bucket_width: int) -> DataFrame:
+    """``log_id, line, n, offset``: each line with its length and the position of its first symbol."""
     lines = distinct_records(logs.where(F.col("line").isNotNull())).select(
         "log_id", "seq", "line", F.length("line").cast("bigint").alias("n")
     )
-    offsets = prefix_scan(lines, ["log_id"], ["seq"], [Scan("offset", "sum", F.col("n"), inclusive=False)], bucket_width)
+    scanned = prefix_scan(lines, ["log_id"], ["seq"], [Scan("offset", "sum", F.col("n"), inclusive=False)], bucket_width)
+    return scanned.select("log_id", "line", "n", F.col("offset").cast("bigint").alias("offset"))
+
+
+def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``log_id, pos, symbol``: one row per code point of each log's joined sequence."""
     # split("", "") is [""], so an empty line must not be exploded at all
     symbols = F.when(F.col("n") > 0, F.split(F.col("line"), "", -1))
-    exploded = offsets.select("log_id", "offset", F.posexplode(symbols).alias("i", "symbol"))
-    return exploded.select("log_id", (F.col("offset") + F.col("i")).cast("bigint").alias("pos"), "symbol")
+    exploded = _placed_lines(logs, bucket_width).select("log_id", "offset", F.posexplode(symbols).alias("i", "symbol"))
+    return exploded.select("log_id", (F.col("offset") + F.col("i")).alias("pos"), "symbol")
+
+
+def clustered_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The rows of :func:`symbol_positions` with their bucket of ``bucket_width`` positions, clustered by (log, bucket).
+
+    Lines are cut where buckets end and shuffled as text, which is much less than a row per symbol.
+    """
+    symbols = logs.agg(F.sum(F.length("line"))).first()[0] or 0
+    first, last = (F.floor(at / F.lit(bucket_width)).cast("bigint") for at in (F.col("offset"), F.col("offset") + F.col("n") - 1))
+    lines = _placed_lines(logs, bucket_width).where("n > 0").withColumn(BUCKET, F.explode(F.sequence(first, last)))
+    begin = F.greatest(F.col("offset"), F.col(BUCKET) * bucket_width)
+    skipped = (begin - F.col("offset")).cast("int")
+    size = (F.col(BUCKET) + 1) * bucket_width - begin
+    pieces = lines.select("log_id", BUCKET, begin.alias("begin"), F.substring(F.col("line"), skipped + 1, size.cast("int")).alias("text"))
+    dealt = clustered(pieces, ["log_id"], tasks_for(symbols, logs.sparkSession))
+    exploded = dealt.select("log_id", BUCKET, "begin", F.posexplode(F.split("text", "", -1)).alias("i", "symbol"))
+    return exploded.select("log_id", BUCKET, (F.col("begin") + F.col("i")).alias("pos"), "symbol")
 
 
 def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, order: str = "pos") -> DataFrame:
     """Add ``run``: the length of the longest all-different run ending at each position.
 
     Positions are shuffled once, by (log, bucket of ``bucket_width``
-    positions).  Inside a bucket ``prev`` is a lag per symbol; the first
+    positions), unless they come from :func:`clustered_positions`.  Inside a bucket ``prev`` is a lag per symbol; the first
     occurrence of a symbol in a bucket takes the symbol's last position in
     earlier buckets, and the running maximum of ``prev`` starts from the
     largest ``prev`` of earlier buckets.  Both carried values come from small
@@ -44,10 +65,7 @@ def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     ``order`` may name another column, such as a time, that rises with ``pos``; it
     then orders the symbols and is returned too.
     """
-    # Stating the join keys' not-null condition here keeps the two branches that
-    # read ``rows`` identical, so they share one shuffle.
-    rows = with_bucket(positions, "pos", bucket_width)
-    rows = clustered(rows.where(F.col("log_id").isNotNull() & F.col(BUCKET).isNotNull()), ["log_id"])
+    rows = positions if BUCKET in positions.columns else clustered(with_bucket(positions, "pos", bucket_width), ["log_id"])
     same_symbol = Window.partitionBy("log_id", BUCKET, "symbol").orderBy(order)
     local = rows.withColumn("_local_prev", F.lag("pos").over(same_symbol))
 
@@ -73,8 +91,8 @@ def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
 
 
 def runs(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Run lengths of raw signal records, written once for the answers that read them."""
-    return stage(run_lengths(symbol_positions(logs, bucket_width), bucket_width), "signal_runs")
+    """Run lengths of raw signal records."""
+    return run_lengths(clustered_positions(logs, bucket_width), bucket_width)
 
 
 def first_run_end(runs_df: DataFrame, n: int, out: str = "marker") -> DataFrame:
@@ -94,16 +112,7 @@ def longest_run(runs_df: DataFrame) -> DataFrame:
 def run_profile(runs_df: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per log and n from 1 to its longest run, the 1-based end of the first run of n different symbols.
 
-    A position that beats every earlier run length is the first end for the
-    lengths it newly reaches.
+    From one position to the next a run grows by one symbol at most, so the first position with a run of at
+    least n symbols has a run of exactly n.
     """
-    best_before = prefix_scan(
-        runs_df, ["log_id"], ["pos"], [Scan("best_before", "max", F.col("run"), inclusive=False)], bucket_width
-    )
-    before = F.coalesce(F.col("best_before"), F.lit(0))
-    records = best_before.where(F.col("run") > before)
-    return records.select(
-        "log_id",
-        F.explode(F.sequence((before + 1).cast("int"), F.col("run"))).alias("n"),
-        (F.col("pos") + 1).cast("bigint").alias("first_end"),
-    )
+    return runs_df.groupBy("log_id", F.col("run").alias("n")).agg((F.min("pos") + 1).cast("bigint").alias("first_end"))

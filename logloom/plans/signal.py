@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.ordered import DEFAULT_BUCKET_WIDTH
-from logloom.operators.sequences import first_run_end, longest_run, run_lengths, run_profile, runs, symbol_positions
-from logloom.sources.sinks import publish
+from logloom.operators.sequences import first_run_end, longest_run, run_profile, runs, symbol_positions
+from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import read_log
 
 TABLE = "signal_logs"
@@ -23,16 +23,11 @@ def _runs(spark: SparkSession, tables_dir: str, bucket_width: int) -> DataFrame:
     return runs(read_log(spark, tables_dir, TABLE), bucket_width)
 
 
-def _runs_once(spark: SparkSession, tables_dir: str, bucket_width: int) -> DataFrame:
-    """Run lengths for a single aggregate, which need no written copy."""
-    return run_lengths(signal_symbol_positions(spark, tables_dir, bucket_width=bucket_width), bucket_width)
-
-
 def board_answers(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> list[tuple[str, DataFrame, str]]:
     """The result board's signal answers: both markers from one run-length pass."""
-    runs_df = _runs(spark, tables_dir, bucket_width)
+    runs_df = stage(_runs(spark, tables_dir, bucket_width), "signal_runs")
     return [
         ("signal_marker_4", first_run_end(runs_df, 4), "marker"),
         ("signal_marker_14", first_run_end(runs_df, 14), "marker"),
@@ -43,17 +38,17 @@ def signal_marker_4(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, results_root: str | None = None
 ) -> DataFrame:
     """Per signal log, the 1-based end of the first run of four different symbols."""
-    return publish(first_run_end(_runs_once(spark, tables_dir, bucket_width), 4), "signal_marker_4", results_root)
+    return publish(first_run_end(_runs(spark, tables_dir, bucket_width), 4), "signal_marker_4", results_root)
 
 
 def signal_marker_14(spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per signal log, the 1-based end of the first run of fourteen different symbols."""
-    return first_run_end(_runs_once(spark, tables_dir, bucket_width), 14)
+    return first_run_end(_runs(spark, tables_dir, bucket_width), 14)
 
 
 def signal_longest_run(spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per signal log, the longest all-different run and where it first ends."""
-    return longest_run(_runs_once(spark, tables_dir, bucket_width))
+    return longest_run(_runs(spark, tables_dir, bucket_width))
 
 
 def signal_run_profile(spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

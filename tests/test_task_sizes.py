@@ -8,6 +8,7 @@ import pytest
 
 from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
+from logloom.operators.sequences import clustered_positions, symbol_positions
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
 from logloom.streaming.jobs import archive
@@ -40,6 +41,13 @@ def test_typed_records_take_more_tasks_for_more_rows(logs, capsys):
     assert ", 31), REPARTITION_BY_NUM" in plan(cluster_records(logs), capsys)
 
 
+@pytest.mark.parametrize("width", [4, 1 << 16])
+def test_symbols_are_dealt_as_text(logs, capsys, width):
+    dealt = clustered_positions(logs, width)
+    assert ", 93), REPARTITION_BY_NUM" in plan(dealt, capsys)
+    assert sorted(map(tuple, dealt.drop(ordered.BUCKET).collect())) == sorted(map(tuple, symbol_positions(logs, width).collect()))
+
+
 def test_archive_takes_in_copies_once(logs, tmp_path):
     rows = logs.selectExpr("*", "'tally_logs' source")
     for part in (rows.where("seq < 200"), rows.where("seq >= 100").unionAll(rows.where("seq = 300")), rows):
