@@ -46,8 +46,11 @@ def record_envelope(
     records = envelope(distinct_records(read_log(spark, tables_dir, table)))
     source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
     target = out_dir or job_dir(spark, "envelopes", table, source)
-    publish_envelopes(records, target)
-    return spark.read.parquet(target).join(records.select("message_id"), "message_id", "left_semi")
+    published = publish_envelopes(records, target)
+    held = spark.read.parquet(target)
+    if published is records:  # the folder was new and holds nothing else
+        return held
+    return held.join(records.select("message_id"), "message_id", "left_semi")
 
 
 def text_log_scan(spark: SparkSession, folder: str, *, results_root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from logloom.operators.lateness import with_stream_time
 from logloom.operators.sequences import clustered_positions, symbol_positions
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
+from logloom.plans import records
 from logloom.streaming.jobs import archive
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -48,6 +49,13 @@ def test_symbols_are_dealt_as_text(logs, capsys, width):
     assert sorted(map(tuple, dealt.drop(ordered.BUCKET).collect())) == sorted(map(tuple, symbol_positions(logs, width).collect()))
 
 
+def test_first_envelopes_are_read_back_without_a_join(logs, tmp_path, capsys):
+    logs.write.parquet(f"{tmp_path}/round_logs.parquet")
+    first = records.record_envelope(logs.sparkSession, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert "Join" not in plan(first, capsys)
+    assert first.count() == 310
+
+
 def test_archive_takes_in_copies_once(logs, tmp_path):
     rows = logs.selectExpr("*", "'tally_logs' source")
     for part in (rows.where("seq < 200"), rows.where("seq >= 100").unionAll(rows.where("seq = 300")), rows):
