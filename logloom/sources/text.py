@@ -3,7 +3,7 @@
 The text source has no line numbers, and a large file is read by several
 tasks.  Each task's rows of one file split are contiguous and in file order,
 so a line's number is the number of lines in earlier splits of its file plus
-its rank within its own split.  Splits are keyed by ``_metadata.file_path`` and
+its distance from the first line of its own split.  Splits are keyed by ``_metadata.file_path`` and
 ``_metadata.file_block_start``; only the small per-split counts are summed in
 order, never the lines themselves.
 """
@@ -36,13 +36,11 @@ def read_text_logs(spark: SparkSession, folder: str, suffix: str = ".txt") -> Da
             F.monotonically_increasing_id().alias("_ord"),
         )
     )
-    in_split = Window.partitionBy("file", "block").orderBy("_ord")
-    ranked = raw.withColumn("_rank", F.row_number().over(in_split) - 1)
-    counts = ranked.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    counts = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file", "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = ranked.join(offsets, ["file", "block"])
+    offsets = counts.select("file", "block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    numbered = raw.join(F.broadcast(offsets), ["file", "block"])  # one row per split
     log_id = F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})")
     return numbered.select(
-        log_id.alias("log_id"), (F.col("_offset") + F.col("_rank")).cast("bigint").alias("seq"), "line"
+        log_id.alias("log_id"), (F.col("_offset") + F.col("_ord")).cast("bigint").alias("seq"), "line"
     )

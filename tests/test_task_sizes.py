@@ -12,6 +12,7 @@ from logloom.operators.sequences import clustered_positions, symbol_positions
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
 from logloom.plans import records
+from logloom.sources.text import read_text_logs
 from logloom.streaming.jobs import archive
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -49,6 +50,13 @@ def test_symbols_are_dealt_as_text(logs, capsys, width):
     assert sorted(map(tuple, dealt.drop(ordered.BUCKET).collect())) == sorted(map(tuple, symbol_positions(logs, width).collect()))
 
 
+def test_text_lines_are_numbered_without_a_sort_of_lines(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("x\n\ny\n")
+    scan = read_text_logs(spark, str(tmp_path))
+    assert plan(scan, capsys).count("Window [") == 1  # over splits
+    assert sorted(map(tuple, scan.collect())) == [("a", 0, "x"), ("a", 1, ""), ("a", 2, "y")]
+
+
 def test_first_envelopes_are_read_back_without_a_join(logs, tmp_path, capsys):
     logs.write.parquet(f"{tmp_path}/round_logs.parquet")
     first = records.record_envelope(logs.sparkSession, str(tmp_path), out_dir=f"{tmp_path}/out")
