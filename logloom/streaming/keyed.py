@@ -10,10 +10,11 @@ micro-batch reads only the pages that it needs, and a restarted query resumes.
 from __future__ import annotations
 
 import json
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -38,9 +39,8 @@ class OrderedLog(StatefulProcessor):
         self.memory = handle.getValueState("memory", "value string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = {seq: text for batch in rows for seq, text in zip(batch["seq"].tolist(), batch["value"].tolist(), strict=True)}
         pages = list(self.pages.get()[0]) if self.pages.exists() else []
-        changed = self.file(arrived, pages)
+        changed = set().union(*(self.file(lines, pages) for lines in in_order(rows, 8 * self.page)))
         if not changed:
             return
         self.pages.update((pages,))
@@ -49,12 +49,12 @@ class OrderedLog(StatefulProcessor):
         if found:
             yield pd.DataFrame([(key[0], *row) for row in found], columns=["log_id", *names, "deleted"], dtype=object)
 
-    def file(self, arrived: dict[int, str], pages: list[int]) -> dict[int, dict[int, str]]:
+    def file(self, arrived: dict[int, str], pages: list[int]) -> set[int]:
         """Put new lines into their pages and return the pages that changed; copies of known lines change nothing."""
         placed: dict[int, dict[int, str]] = {}
         for seq, text in arrived.items():
             placed.setdefault(pages[bisect_right(pages, seq) - 1] if pages else FIRST, {})[seq] = text
-        changed = {}
+        changed = set()
         for page, new in placed.items():
             held = dict(zip(*self.lines.getValue((page,)), strict=True)) if pages else {}
             if new.keys() <= held.keys():
@@ -64,20 +64,20 @@ class OrderedLog(StatefulProcessor):
             for at in range(0, len(ordered), size):  # a page's name is its first ``seq`` when it was split off
                 part = dict(ordered[at : at + size])
                 first = ordered[at][0] if at else page
-                if first not in pages:
-                    pages.insert(bisect_right(pages, first), first)
+                if at or not pages:
+                    insort(pages, first)
                 self.lines.updateValue((first,), (list(part), list(part.values())))
-                changed[first] = part
+                changed.add(first)
         return changed
 
-    def apply(self, pages: list[int], changed: dict[int, dict[int, str]]) -> list[tuple]:
+    def apply(self, pages: list[int], changed: set[int]) -> list[tuple]:
         """Go on from the page before the first change; return the rows to publish."""
-        at = min(map(pages.index, changed))
+        at = bisect_left(pages, min(changed))
         carry = json.loads(self.known.getValue((pages[at - 1],))[0]) if at else self.fold.start()
         old, new, waiting = [], [], set(changed)
         for page in pages[at:]:
             before = self.known.getValue((page,)) if self.known.containsKey((page,)) else None
-            texts, parts = changed[page].values() if page in changed else self.lines.getValue((page,))[1], {}
+            texts, parts = self.lines.getValue((page,))[1], {}
             for text in texts:
                 self.fold.step(carry, parts, text)
             after = json.dumps(carry), json.dumps(parts)
@@ -97,6 +97,14 @@ class OrderedLog(StatefulProcessor):
         pass
 
 
+def in_order(rows: Iterator[pd.DataFrame], size: int) -> Iterator[dict[int, str]]:
+    """A log's new lines by ``seq``, ``size`` at a time.  They wait as Arrow data, which is much smaller than Python's objects."""
+    held = pa.concat_tables([pa.table({"seq": pa.array(r["seq"], pa.int64()), "value": pa.array(r["value"], pa.large_string())}) for r in rows])
+    held = held.sort_by("seq")
+    for at in range(0, len(held), size):
+        yield dict(zip(*(c.to_pylist() for c in held.slice(at, size).columns), strict=True))
+
+
 def fold_logs(values: DataFrame, fold, page: int = PAGE) -> DataFrame:
     """Answers of a stream of ``log_id, seq, value string``, as updates: ``log_id``, the fold's columns and ``deleted``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from logloom.operators import ordered
@@ -14,6 +15,7 @@ from logloom.operators.windows import busiest_window
 from logloom.plans import records
 from logloom.sources.text import read_text_logs
 from logloom.streaming.jobs import archive
+from logloom.streaming.keyed import in_order
 
 TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -69,3 +71,8 @@ def test_archive_takes_in_copies_once(logs, tmp_path):
     for part in (rows.where("seq < 200"), rows.where("seq >= 100").unionAll(rows.where("seq = 300")), rows):
         archive(part, f"{tmp_path}/archive")
     assert sorted(r.seq for r in logs.sparkSession.read.parquet(f"{tmp_path}/archive").collect()) == list(range(310))
+
+
+def test_lines_wait_in_order_and_in_parts():
+    batches = [pd.DataFrame({"seq": [5, 1, 9], "value": ["e", "a", "i"]}), pd.DataFrame({"seq": [3, 1], "value": ["c", "a"]})]
+    assert list(in_order(iter(batches), 2)) == [{1: "a"}, {3: "c", 5: "e"}, {9: "i"}]
