@@ -101,6 +101,12 @@ def first_run_end(runs_df: DataFrame, n: int, out: str = "marker") -> DataFrame:
     return ends
 
 
+def first_run_ends(runs_df: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """Per log, a column ``marker_<n>`` for each of ``sizes``: what :func:`first_run_end` finds, or null."""
+    ends = [(F.min(F.when(F.col("run") >= n, F.col("pos"))) + 1).cast("bigint").alias(f"marker_{n}") for n in sizes]
+    return runs_df.groupBy("log_id").agg(*ends)
+
+
 def longest_run(runs_df: DataFrame) -> DataFrame:
     """Per log, the longest all-different run and the 1-based end of its first occurrence."""
     best = runs_df.groupBy("log_id").agg(F.max(F.struct(F.col("run"), (-F.col("pos")).alias("neg"))).alias("b"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.ordered import DEFAULT_BUCKET_WIDTH
-from logloom.operators.sequences import first_run_end, longest_run, run_profile, runs, symbol_positions
+from logloom.operators.sequences import first_run_end, first_run_ends, longest_run, run_profile, runs, symbol_positions
 from logloom.sources.sinks import publish, stage
 from logloom.sources.tables import read_log
 
@@ -27,11 +27,8 @@ def board_answers(
     spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> list[tuple[str, DataFrame, str]]:
     """The result board's signal answers: both markers from one run-length pass."""
-    runs_df = stage(_runs(spark, tables_dir, bucket_width), "signal_runs")
-    return [
-        ("signal_marker_4", first_run_end(runs_df, 4), "marker"),
-        ("signal_marker_14", first_run_end(runs_df, 14), "marker"),
-    ]
+    ends = stage(first_run_ends(_runs(spark, tables_dir, bucket_width), (4, 14)), "signal_markers")
+    return [("signal_marker_4", ends, "marker_4"), ("signal_marker_14", ends, "marker_14")]
 
 
 def signal_marker_4(
