@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.lateness import with_stream_time
-from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, with_bucket
+from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, tasks_for, with_bucket
 from logloom.operators.windows import busiest_window
 from logloom.sources.tables import LOG_TABLES, read_log
 
@@ -26,7 +26,8 @@ def log_health_report(
     keys = ["source", "log_id"]
     # One struct, so that both passes of the scan need the same columns and share one shuffle of the tables.
     record = F.struct("ts", F.col("line").isNull().alias("placeholder")).alias("record")
-    rows = clustered(with_bucket(all_logs(spark, tables_dir).select(*keys, "seq", record), "seq", bucket_width), keys)
+    logs = all_logs(spark, tables_dir)
+    rows = clustered(with_bucket(logs.select(*keys, "seq", record), "seq", bucket_width), keys, tasks_for(logs))
     copies = rows.groupBy(*keys, BUCKET, "seq").agg(F.count(F.lit(1)).alias("copies"), F.max("record").alias("record"))
     distinct = copies.select(*keys, BUCKET, "seq", "copies", "record.*")
     timed = prefix_scan(
