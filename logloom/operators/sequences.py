@@ -10,19 +10,26 @@ are bucketed scans over positions, so a long sequence spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, prefix_scan, tasks_for, with_bucket
-from logloom.sources.tables import distinct_records
+from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, dedupe_clustered, prefix_scan, tasks_for, with_bucket
+
+#: Code points that there are, so no all-different run is longer.
+SYMBOLS = 0x110000
 
 
-def _placed_lines(logs: DataFrame, bucket_width: int) -> DataFrame:
+def _placed_lines(logs: DataFrame, bucket_width: int, tasks: int | None = None) -> DataFrame:
     """``log_id, line, n, offset``: each line with its length and the position of its first symbol."""
-    lines = distinct_records(logs.where(F.col("line").isNotNull())).select(
-        "log_id", "seq", "line", F.length("line").cast("bigint").alias("n")
+    records = with_bucket(logs.where(F.col("line").isNotNull()), "seq", bucket_width)
+    lines = dedupe_clustered(records, ["log_id"], "seq", tasks).select(
+        "log_id", BUCKET, "seq", "line", F.length("line").cast("bigint").alias("n")
     )
-    scanned = prefix_scan(lines, ["log_id"], ["seq"], [Scan("offset", "sum", F.col("n"), inclusive=False)], bucket_width)
+    length = Scan("offset", "sum", F.col("n"), inclusive=False)
+    scanned = prefix_scan(lines, ["log_id"], ["seq"], [length], bucket_width, bucketed=True)
     return scanned.select("log_id", "line", "n", F.col("offset").cast("bigint").alias("offset"))
 
 
@@ -34,19 +41,25 @@ def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     return exploded.select("log_id", (F.col("offset") + F.col("i")).alias("pos"), "symbol")
 
 
-def clustered_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """The rows of :func:`symbol_positions` with their bucket of ``bucket_width`` positions, clustered by (log, bucket).
-
-    Lines are cut where buckets end and shuffled as text, which is much less than a row per symbol.
-    """
+def clustered_texts(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``log_id, begin, text`` and the bucket of ``bucket_width`` positions: lines cut where buckets end, clustered by (log, bucket)."""
     symbols = logs.agg(F.sum(F.length("line"))).first()[0] or 0
+    tasks = tasks_for(symbols, logs.sparkSession)
     first, last = (F.floor(at / F.lit(bucket_width)).cast("bigint") for at in (F.col("offset"), F.col("offset") + F.col("n") - 1))
-    lines = _placed_lines(logs, bucket_width).where("n > 0").withColumn(BUCKET, F.explode(F.sequence(first, last)))
+    lines = _placed_lines(logs, bucket_width, tasks).where("n > 0").withColumn(BUCKET, F.explode(F.sequence(first, last)))
     begin = F.greatest(F.col("offset"), F.col(BUCKET) * bucket_width)
     skipped = (begin - F.col("offset")).cast("int")
     size = (F.col(BUCKET) + 1) * bucket_width - begin
     pieces = lines.select("log_id", BUCKET, begin.alias("begin"), F.substring(F.col("line"), skipped + 1, size.cast("int")).alias("text"))
-    dealt = clustered(pieces, ["log_id"], tasks_for(symbols, logs.sparkSession))
+    return clustered(pieces, ["log_id"], tasks)
+
+
+def clustered_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The rows of :func:`symbol_positions` with their bucket of ``bucket_width`` positions, clustered by (log, bucket).
+
+    They are shuffled as text, which is much less than a row per symbol.
+    """
+    dealt = clustered_texts(logs, bucket_width)
     exploded = dealt.select("log_id", BUCKET, "begin", F.posexplode(F.split("text", "", -1)).alias("i", "symbol"))
     return exploded.select("log_id", BUCKET, (F.col("begin") + F.col("i")).alias("pos"), "symbol")
 
@@ -90,9 +103,69 @@ def run_lengths(positions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     return joined.select("log_id", *dict.fromkeys(["pos", order]), "symbol", (F.col("pos") - blocked).cast("int").alias("run"))
 
 
+def growing_runs(text: str) -> list[int]:
+    """Where runs of 1, 2, 3 and more different symbols first end in ``text``, as 0-based positions."""
+    last, begin, ends = {}, 0, []
+    for at, symbol in enumerate(text):
+        begin = max(begin, last.get(symbol, -1) + 1)
+        last[symbol] = at
+        if at - begin == len(ends):  # a run grows by one symbol at most
+            ends.append(at)
+    return ends
+
+
+def different_start(symbols: Iterable[str]) -> str:
+    """The symbols before the first repeated one."""
+    seen = {}
+    for symbol in symbols:
+        if symbol in seen:
+            break
+        seen[symbol] = None
+    return "".join(seen)
+
+
+def _inner_runs(texts: pd.Series) -> pd.DataFrame:
+    """The runs inside each text, and the all-different text that it begins and ends with."""
+    found = [(growing_runs(t), different_start(t), different_start(reversed(t))[::-1]) for t in texts]
+    return pd.DataFrame(found, columns=["ends", "head", "tail"])
+
+
+def _crossing_runs(bucket_width: int):
+    """A function of the tails of earlier buckets and a bucket's own head: the runs from those into it, as positions in it."""
+
+    def ends(tails: list[str], head: str) -> list[int]:
+        before = ""
+        for tail in reversed(tails):
+            before = tail + before
+            if len(tail) < bucket_width:  # a repeat in that bucket ends all runs from before it
+                break
+        return [at - len(before) for at in growing_runs(before + head)] if before else []
+
+    def crossing(tails: pd.Series, heads: pd.Series) -> pd.Series:
+        return pd.Series(list(map(ends, tails, heads)))
+
+    return crossing
+
+
 def runs(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Run lengths of raw signal records."""
-    return run_lengths(clustered_positions(logs, bucket_width), bucket_width)
+    """``log_id, pos, run`` of raw signal records wherever a bucket of positions first has a run of another length.
+
+    These few rows settle where a log's first run of each length ends, as all rows of :func:`run_lengths` do.
+    Each bucket is searched as text.  A run from earlier buckets lies in the all-different text right before the
+    bucket and the one that the bucket begins with, so only these short texts are carried on.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("begin", "text")))
+    text = F.array_join(F.transform(pieces, lambda piece: piece["text"]), "")
+    texts = clustered_texts(logs, bucket_width).groupBy("log_id", BUCKET).agg(text.alias("text"))
+    search = F.pandas_udf(_inner_runs, "ends array<int>, head string, tail string")
+    inner = texts.select("log_id", BUCKET, search("text").alias("inner"))
+    earlier = Window.partitionBy("log_id").orderBy(BUCKET).rowsBetween(-(-(-SYMBOLS // bucket_width)), -1)
+    carried = inner.select("log_id", BUCKET, "inner.*", F.collect_list("inner.tail").over(earlier).alias("tails"))
+    both = carried.withColumn("crossing", F.pandas_udf(_crossing_runs(bucket_width), "array<int>")("tails", "head"))
+    placed = [
+        F.transform(ends, lambda at, i: F.struct((F.col(BUCKET) * bucket_width + at).alias("pos"), (i + 1).alias("run"))) for ends in ("ends", "crossing")
+    ]
+    return both.select("log_id", F.inline(F.concat(*placed)))
 
 
 def first_run_end(runs_df: DataFrame, n: int, out: str = "marker") -> DataFrame:

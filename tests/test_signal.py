@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
 
-from logloom.operators.sequences import first_run_end, longest_run, run_lengths, run_profile, symbol_positions
+from logloom.operators.sequences import first_run_end, longest_run, run_lengths, run_profile, runs, symbol_positions
 from logloom.plans import signal
 
 LOG_DDL = "log_id string, seq bigint, line string, ts timestamp"
@@ -68,8 +69,6 @@ def _brute_runs(text):
 
 @pytest.mark.parametrize("width", [1, 2, 3, 7, 1 << 16])
 def test_run_lengths_random_across_buckets(spark, width):
-    import random
-
     rng = random.Random(width)
     seqs = {}
     for k in range(12):
@@ -125,3 +124,23 @@ def test_jobs_match_brute_force(spark, tables):
     assert longest == {k: (max(prof[k]), prof[k][max(prof[k])]) for k in prof}
     counts = signal.signal_symbol_positions(spark, tables).groupBy("log_id").count().collect()
     assert {r.log_id: r["count"] for r in counts} == {k: len(t) for k, t in seqs.items() if t}
+
+
+@pytest.mark.parametrize("width", [1, 3, 7, 1 << 16])
+def test_runs_found_in_text_match_a_walk_over_symbols(spark, width):
+    rng = random.Random(width)
+    seqs = {"long": ["".join(rng.sample("abcdefghijklmnopqrstuvwxyz😀é", 28)) * 2], "empty": [""]}
+    for k in range(20):
+        alphabet = "abcdefghijklmno😀"[: rng.randint(1, 16)]
+        seqs[f"r{k}"] = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(rng.randint(1, 6))]
+    logs = _logs(spark, seqs)
+    got = {}
+    for r in run_profile(runs(logs.union(logs), width), width).collect():
+        got.setdefault(r.log_id, {})[r.n] = r.first_end
+    assert got == {k: brute_profile("".join(lines)) for k, lines in seqs.items() if "".join(lines)}
+
+
+def test_runs_make_few_rows_of_long_lines(spark):
+    found = runs(_logs(spark, {"a": ["abcd" * 20_000, "abcde"]}))
+    assert found.count() < 20
+    assert longest_run(found).first()[1:] == (5, 80_005)
