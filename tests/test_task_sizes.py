@@ -12,7 +12,7 @@ from logloom.operators.lateness import with_stream_time
 from logloom.operators.sequences import clustered_positions, symbol_positions
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
-from logloom.plans import records
+from logloom.plans import records, signal
 from logloom.sources.text import read_text_logs
 from logloom.streaming.jobs import archive
 from logloom.streaming.keyed import in_order
@@ -76,3 +76,9 @@ def test_archive_takes_in_copies_once(logs, tmp_path):
 def test_lines_wait_in_order_and_in_parts():
     batches = [pd.DataFrame({"seq": [5, 1, 9], "value": ["e", "a", "i"]}), pd.DataFrame({"seq": [3, 1], "value": ["c", "a"]})]
     assert list(in_order(iter(batches), 2)) == [{1: "a"}, {3: "c", 5: "e"}, {9: "i"}]
+
+
+def test_first_runs_deal_their_lines_to_more_tasks(logs, tmp_path, capsys):
+    logs.write.parquet(f"{tmp_path}/signal_logs.parquet")
+    made = plan(signal.signal_marker_14(logs.sparkSession, str(tmp_path)), capsys)
+    assert made.count(", 93), REPARTITION_BY_NUM") == made.count("REPARTITION_BY_NUM") > 1  # once with their places, once as text
