@@ -9,7 +9,7 @@ import pytest
 
 from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
-from logloom.operators.sequences import clustered_positions, symbol_positions
+from logloom.operators.sequences import clustered_positions, first_run_end, runs, symbol_positions
 from logloom.operators.sessions import cluster_records
 from logloom.operators.windows import busiest_window
 from logloom.plans import records, signal
@@ -82,3 +82,9 @@ def test_first_runs_deal_their_lines_to_more_tasks(logs, tmp_path, capsys):
     logs.write.parquet(f"{tmp_path}/signal_logs.parquet")
     made = plan(signal.signal_marker_14(logs.sparkSession, str(tmp_path)), capsys)
     assert made.count(", 93), REPARTITION_BY_NUM") == made.count("REPARTITION_BY_NUM") > 1  # once with their places, once as text
+
+
+def test_first_runs_make_no_row_per_symbol(logs, capsys):
+    found = first_run_end(runs(logs), 3)
+    assert "posexplode" not in plan(found, capsys)
+    assert [tuple(r) for r in found.collect()] == [("a", 3)]
