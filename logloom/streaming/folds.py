@@ -44,25 +44,34 @@ class GroupTotals:
         return [(int(k), *after.get(k, before.get(k)), k not in after) for k in changed], now_open
 
 
-class TopTotals(GroupTotals):
-    """The largest group total and the sum of the ``k`` largest."""
+class StretchTotals(GroupTotals):
+    """Totals of the groups in a stretch of a log, also of empty ones: their number tells how many markers it has."""
 
-    columns = "max_total bigint, top3_total bigint"
+    def open_group(self, carry: dict) -> dict:
+        return {str(carry["group"]): [carry["total"], carry["n"]]}
+
+
+class StretchTops(StretchTotals):
+    """Of the groups in a stretch of a log, the ``k`` largest, and the first and the last, which may go on in other stretches."""
 
     def __init__(self, k: int = 3):
         self.k = k
 
     def start(self) -> dict:
-        return super().start() | {"top": []}
+        return super().start() | {"first": {}, "top": []}
 
     def step(self, carry: dict, parts: dict, value: str) -> None:
-        if not value and carry["n"]:
-            carry["top"] = sorted([*carry["top"], carry["total"]], reverse=True)[: self.k]
+        if not value and carry["group"] == 1:
+            carry["first"] = self.open_group(carry)
+        elif not value and carry["n"] and (len(carry["top"]) < self.k or carry["total"] > carry["top"][-1][0]):
+            carry["top"] = sorted([*carry["top"], [carry["total"], carry["n"], carry["group"]]], reverse=True)[: self.k]
         super().step(carry, {}, value)
 
     def publish(self, old: list[dict], new: list[dict], carry: dict, memory: dict) -> tuple[list[tuple], dict]:
-        top = sorted([*carry["top"], *[carry["total"]] * (carry["n"] > 0)], reverse=True)[: self.k]
-        return [(top[0], sum(top), False)] if top else [], memory
+        """``memory`` has the groups that were last published."""
+        now = carry["first"] | {str(group): [total, n] for total, n, group in carry["top"]} | self.open_group(carry)
+        changed = [k for k in memory.keys() | now.keys() if memory.get(k) != now.get(k)]
+        return [(int(k), *now.get(k, memory.get(k)), k not in now) for k in changed], now
 
 
 class FirstRuns:

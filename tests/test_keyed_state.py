@@ -106,3 +106,24 @@ def test_streams_settle_on_batch_answers(spark, sf_small, tmp_path, backward):
     assert answers["shell"] == {k: (small[k], best.get(k)) for k in small}
     four, fourteen = by_log(signal.signal_marker_4(spark, sf_small), "marker"), by_log(signal.signal_marker_14(spark, sf_small), "marker")
     assert {k: v for k, v in answers["signal"].items() if v != (None, None)} == {k: (four.get(k), fourteen.get(k)) for k in four}
+
+
+@pytest.mark.parametrize("width", [4, 1 << 16])
+def test_stretches_of_a_log_join_into_its_groups(spark, tmp_path, monkeypatch, width):
+    monkeypatch.setattr(jobs, "DEFAULT_BUCKET_WIDTH", width)
+    lines = ["", "5", "", "", "1", "2", "3", "4", "5", "6", "7", "8", "9", "", "4", "x", "1"]
+    when = "timestamp'2026-06-01' ts"
+    rows = spark.createDataFrame([("a", i, line) for i, line in enumerate(lines)], "log_id string, seq bigint, line string").selectExpr("*", when)
+    source, held = f"{tmp_path}/source", {}
+    late = [2, 13]  # markers that arrive after the lines around them
+    for part in (~F.col("seq").isin(late), F.col("seq").isin([*late, 4])):
+        rows.where(part).write.mode("append").parquet(source)
+        jobs.tally_typed_stage(spark, source, str(tmp_path)).awaitTermination()
+        jobs.start_tally_group_totals(spark, str(tmp_path)).awaitTermination()
+        jobs.start_tally_top3(spark, source, f"{tmp_path}/top").awaitTermination()
+        now = jobs.current_keyed(spark, str(tmp_path), ["log_id", "group_no"])
+        held[len(held)] = {r.group_no: (r.total, r.n_values) for r in now.collect()}, tuple(jobs.current_keyed(spark, f"{tmp_path}/top", ["log_id"]).first())
+    assert held[0] == ({2: (5, 1), 3: (50, 11)}, ("a", 50, 55))
+    assert held[1] == ({2: (5, 1), 4: (45, 9), 5: (5, 2)}, ("a", 45, 55))
+    if width == 4:  # no state holds a whole log
+        assert {r[0] for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/stretches").select("_bucket").distinct().collect()} == {0, 1, 2, 3, 4}
