@@ -127,3 +127,10 @@ def test_stretches_of_a_log_join_into_its_groups(spark, tmp_path, monkeypatch, w
     assert held[1] == ({2: (5, 1), 4: (45, 9), 5: (5, 2)}, ("a", 45, 55))
     if width == 4:  # no state holds a whole log
         assert {r[0] for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/stretches").select("_bucket").distinct().collect()} == {0, 1, 2, 3, 4}
+
+
+def test_a_stretch_tells_its_markers():
+    log, groups = ordered_log(folds.StretchTotals(), page=4), {}
+    for lines in ({1: "5", 9: "2"}, {3: "", 4: "", 7: ""}, {2: "", 12: ""}):
+        groups |= {group: (total, n) for group, total, n, _ in feed(log, lines)}
+    assert groups == {1: (5, 1), 2: (0, 0), 3: (0, 0), 4: (0, 0), 5: (2, 1), 6: (0, 0)}
