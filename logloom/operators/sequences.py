@@ -13,13 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.ordered import BUCKET, DEFAULT_BUCKET_WIDTH, Scan, clustered, dedupe_clustered, prefix_scan, tasks_for, with_bucket
 
 #: Code points that there are, so no all-different run is longer.
 SYMBOLS = 0x110000
+#: Symbols of text that weigh as much in a task as one row.
+ROW_SYMBOLS = 16
 
 
 def _placed_lines(logs: DataFrame, bucket_width: int, tasks: int | None = None) -> DataFrame:
@@ -41,10 +43,23 @@ def symbol_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     return exploded.select("log_id", (F.col("offset") + F.col("i")).alias("pos"), "symbol")
 
 
-def clustered_texts(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """``log_id, begin, text`` and the bucket of ``bucket_width`` positions: lines cut where buckets end, clustered by (log, bucket)."""
-    symbols = logs.agg(F.sum(F.length("line"))).first()[0] or 0
-    tasks = tasks_for(symbols, logs.sparkSession)
+def tasks_for_texts(lines: int, symbols: int, session: SparkSession) -> int:
+    """Tasks to deal lines to that stay text.
+
+    Up to a number of tasks that its settings name, Spark writes each row of a shuffle straight to a file.  For more tasks it first
+    gathers all that a reading task has, so there are more only where each one's share of text would be large.
+    """
+    direct = int(session.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(tasks_for(symbols, session), max(direct, tasks_for(lines, session), tasks_for(symbols // ROW_SYMBOLS, session)))
+
+
+def clustered_texts(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, exploded: bool = False) -> DataFrame:
+    """``log_id, begin, text`` and the bucket of ``bucket_width`` positions: lines cut where buckets end, clustered by (log, bucket).
+
+    Say ``exploded`` if the tasks will make a row of each symbol.
+    """
+    lines, symbols = logs.agg(F.count("line"), F.coalesce(F.sum(F.length("line")), F.lit(0))).first()
+    tasks = tasks_for(symbols, logs.sparkSession) if exploded else tasks_for_texts(lines, symbols, logs.sparkSession)
     first, last = (F.floor(at / F.lit(bucket_width)).cast("bigint") for at in (F.col("offset"), F.col("offset") + F.col("n") - 1))
     lines = _placed_lines(logs, bucket_width, tasks).where("n > 0").withColumn(BUCKET, F.explode(F.sequence(first, last)))
     begin = F.greatest(F.col("offset"), F.col(BUCKET) * bucket_width)
@@ -59,7 +74,7 @@ def clustered_positions(logs: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDT
 
     They are shuffled as text, which is much less than a row per symbol.
     """
-    dealt = clustered_texts(logs, bucket_width)
+    dealt = clustered_texts(logs, bucket_width, exploded=True)
     exploded = dealt.select("log_id", BUCKET, "begin", F.posexplode(F.split("text", "", -1)).alias("i", "symbol"))
     return exploded.select("log_id", BUCKET, (F.col("begin") + F.col("i")).alias("pos"), "symbol")
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.operators import ordered
 from logloom.operators.lateness import with_stream_time
@@ -88,3 +89,11 @@ def test_first_runs_make_no_row_per_symbol(logs, capsys):
     found = first_run_end(runs(logs), 3)
     assert "posexplode" not in plan(found, capsys)
     assert [tuple(r) for r in found.collect()] == [("a", 3)]
+
+
+def test_long_lines_are_not_gathered_before_they_are_dealt(logs, capsys):
+    long = logs.where("seq < 4").withColumn("line", F.repeat(F.lit("ab"), 500))  # 400 times what a task sorts
+    found = first_run_end(runs(long), 2)
+    made = plan(found, capsys)
+    assert made.count(", 200), REPARTITION_BY_NUM") == made.count("REPARTITION_BY_NUM") > 1
+    assert [tuple(r) for r in found.collect()] == [("a", 2)]
