@@ -10,6 +10,7 @@ parts, so a long run without blanks costs n log n steps and not n squared.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -25,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces of text whose ids a worker remembers, and the longest that it does.
 REMEMBERED, LONGEST = 400_000, 64
 #: A blank that is followed by white space or the end, where a text can't simply be cut at blanks.
-LOOSE_BLANK = regex.compile(r" (?=\s|$)")
+LOOSE_BLANK = re.compile(r" (?=\s|$)")
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -13,7 +13,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-from logloom.llm.bpe import Memory, cut_at_blanks
+from logloom.llm.bpe import LOOSE_BLANK, Memory
 
 #: A word of ASCII or Latin-1 letters and the punctuation behind it.  Apostrophes may begin a suffix of their own.
 PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -40,7 +40,7 @@ class WordEncoder:
         self.spaced = self.tokenizer.normalizer is None and before.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in before
         #: White space is dropped and case is folded before words are cut out.
         self.folded = "Lowercase" in steps and r"\s+" in steps and "Removed" in before and "ByteLevel" in before and "add_prefix_space=False" in before
-        self.pieces, self.marks = Memory(self.encode_piece), Memory(self.encode_unit)
+        self.pieces, self.marks, self.later = Memory(self.encode_piece), Memory(self.encode_unit), Memory(self.encode_later)
 
     def __reduce__(self):
         return WordEncoder, (self.saved,)
@@ -60,12 +60,30 @@ class WordEncoder:
     def encode_unit(self, unit: str) -> bytes:
         """The ids of characters that the tokenizer keeps together."""
         written = unit if unit.isascii() and unit[0] != " " else unit.encode().decode("latin-1").translate(self.letters)
+        return self.encode_written(written)
+
+    def encode_written(self, written: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
+    def encode_later(self, piece: str) -> bytes:
+        """The ids of a piece and of the blank before it, which is not in ``piece``."""
+        if piece.isascii() and piece.isalpha():
+            return self.encode_written(self.letters[32] + piece)
+        plain = PLAIN.fullmatch(piece)
+        if plain and plain[2] and piece[0] != " ":
+            return self.later[plain[1]] + self.marks[plain[2]]
+        first, *lines = piece.split("\n")
+        if lines and all(line and line == line.strip() for line in [first, *lines]):
+            return self.pieces["\n"].join([self.later[first], *map(self.pieces.__getitem__, lines)])
+        return self.encode_piece(" " + piece)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as 32-bit integers."""
         if self.folded and not SEPARATORS.search(text):
             pieces = (text if "Σ" in text else text.lower()).split()  # Python lowers this letter by its place in the word
+        elif self.spaced and not LOOSE_BLANK.search(text):
+            first, *later = text.split(" ")  # such a tokenizer always cuts before a single blank
+            return np.frombuffer(self.pieces[first] + b"".join(map(self.later.__getitem__, later)), np.uint32)
         else:
-            pieces = cut_at_blanks(text) if self.spaced else [text]
+            pieces = [text]
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logloom.llm import packing
+from logloom.llm import packing, words
 from logloom.llm.words import WordEncoder
 
 SENTENCES = " ".join(f"Sentence {i} of a long text says that {'very ' * (i % 9)}little happens here." for i in range(4000))
@@ -74,3 +74,11 @@ def test_words_encode_as_the_library_does(name):
     texts = ["".join(rng.choice(letters, rng.integers(0, 25))) for _ in range(8000)]
     for text in [*texts, *[t or "" for t in TEXTS], "a\n" * 5000, "it'S don't"]:
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_need_no_pattern(monkeypatch):
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as saved:
+        encoder = WordEncoder(saved.read())
+    encoder.encode("the")
+    monkeypatch.setattr(words, "PLAIN", None)
+    assert encoder.encode("the cat sat").tolist() == encoder.tokenizer.encode("the cat sat", add_special_tokens=False).ids
