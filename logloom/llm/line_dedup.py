@@ -36,16 +36,31 @@ def word_hashes(text: str) -> Column:
     return F.transform(F.array_remove(F.split(text, r"\s+"), ""), lambda w: F.xxhash64(w))
 
 
+def phrase_hashes(hashes: Column, words: int) -> Column:
+    """For each place in an array of word hashes, the hash of ``words`` words from there on (fewer at the end)."""
+    return bind(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, words)])))
+
+
+def phrase_words(min_words: int) -> int:
+    """Words of a phrase: three, or half a run if that is less."""
+    return min((min_words + 1) // 2, 3)
+
+
+def stretch(phrases: Column, at: Column, begin: int, end: int, words: int) -> list[Column]:
+    """Hashes of the phrases of ``words`` words that cover words ``at + begin`` to ``at + end``: far fewer to hash again than the words."""
+    return [F.get(phrases, at + k) for k in (*range(begin, end - words, words), max(begin, end - words))]
+
+
 def least_of_next(values: Column, length: int) -> Column:
-    """For each value of an array, the smallest of ``length`` from there on (fewer at the end), by doubling."""
+    """For each value of an array, the smallest of ``length`` from there on (fewer at the end), by tripling."""
 
-    def joined(step: int) -> Callable[[Column], Column]:
-        return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step)))
+    def joined(*steps: int) -> Callable[[Column], Column]:
+        return lambda v: F.transform(v, lambda x, i: F.least(x, *[F.get(v, i + step) for step in steps]))
 
     done = 1
     while done < length:
-        step = min(done, length - done)
-        values = bind(values, joined(step))
+        step = min(2 * done, length - done)
+        values = bind(values, joined(min(done, step), step))
         done += step
     return values
 
@@ -55,21 +70,24 @@ def fingerprints(hashes: Column, min_words: int) -> Column:
     the other words that runs with this half can reach, and how many words these have from there on at most."""
     half = (min_words + 1) // 2
     before = min_words - half  # words of a run that can stand before its beginning
+    words = phrase_words(min_words)
 
-    def of(h: Column) -> Column:
+    def of(phrases: Column) -> Column:
         # Single words would do, but frequent ones with a small hash would make many beginnings.
-        phrase = lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, min(half, 3))])
-        starts = F.when(F.size(h) >= min_words, F.slice(h, 1, F.greatest(F.size(h) - half + 1, F.lit(0))))
-        placed = F.transform(starts, lambda x, i: F.shiftleft(phrase(x, i), PLACE_BITS).bitwiseOR(i.cast("bigint")))
-        first = F.transform(F.array_distinct(least_of_next(placed, before + 1)), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
-        left = lambda at: F.slice(h, F.greatest(at - before, F.lit(0)) + 1, F.least(at, F.lit(before)))
+        placed = F.transform(phrases, lambda x, i: F.shiftleft(x, PLACE_BITS).bitwiseOR(i.cast("bigint")))
+        runs = F.greatest(F.size(phrases) - min_words + 1, F.lit(0))
+        first = F.transform(F.array_distinct(F.slice(least_of_next(placed, before + 1), 1, runs)), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
+        # With very short runs, phrases take in some words behind the reach too. Texts that differ there are compared by runs.
+        around = lambda at: bind(F.greatest(at - before, F.lit(0)), lambda begin: F.xxhash64(
+            at - begin, *stretch(phrases, begin, 0, before, words), *stretch(phrases, at, half, half + before, words)
+        ))
         return F.transform(first, lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(h, at + 1, half)).alias("print"),
-            F.xxhash64(F.least(at, F.lit(before)), left(at), F.slice(h, at + half + 1, before)).alias("around"),
-            F.least(F.size(h) - at, F.lit(min_words)).alias("reach"),
+            at.alias("at"), F.xxhash64(*stretch(phrases, at, 0, half, words)).alias("print"),
+            around(at).alias("around"),
+            F.least(F.size(phrases) - at, F.lit(min_words)).alias("reach"),
         ))
 
-    return bind(hashes, of)
+    return bind(phrase_hashes(hashes, words), of)
 
 
 def runs_of_earlier_documents(docs: DataFrame, min_words: int) -> DataFrame:
@@ -90,9 +108,10 @@ def runs_of_earlier_documents(docs: DataFrame, min_words: int) -> DataFrame:
 
     open_ends = met.where("id = first_id").groupBy("id").agg(F.collect_set("at").alias("places"))
     near = lambda at: F.sequence(F.greatest(at - before, F.lit(0)), at)
-    runs = bind(word_hashes("text"), lambda h: F.transform(
-        F.filter(F.array_distinct(F.flatten(F.transform("places", near))), lambda i: i <= F.size(h) - min_words),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(h, i + 1, min_words)).alias("run")),
+    words = phrase_words(min_words)
+    runs = bind(phrase_hashes(word_hashes("text"), words), lambda p: F.transform(
+        F.filter(F.array_distinct(F.flatten(F.transform("places", near))), lambda i: i <= F.size(p) - min_words),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(*stretch(p, i, 0, min_words, words)).alias("run")),
     ))
     runs = stage(docs.join(open_ends, "id").select("id", F.inline(runs)), "runs")
     return whole.union(runs.join(several(runs, "run"), "run").where("id > first_id").select("id", "at"))

@@ -132,6 +132,23 @@ def test_passages_inside_lines_equal_a_plain_search(spark):
         assert cut or left[d].text == text
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 50])
+def test_fingerprints_of_phrases_tell_runs_apart(spark, size):
+    """Stretches are hashed by few phrases, yet each word in them counts, and equal runs have an equal beginning."""
+    words = [f"w{i}" for i in range(160)]
+    texts = [words, ["new", *words[30:130], "end"], *(words[:i] + ["other"] + words[i + 1 :] for i in range(60, 70)), words[: size - 1]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id int, text string")
+    phrases = line_dedup.phrase_hashes(line_dedup.word_hashes("text"), line_dedup.phrase_words(size))
+    run = F.xxhash64(*line_dedup.stretch(phrases, F.lit(40), 0, size, line_dedup.phrase_words(size)))
+    hashes = [r.run for r in docs.select("id", run.alias("run")).orderBy("id").collect()]
+    assert all((hashes[i + 2] == hashes[0]) == (60 + i >= 40 + size) for i in range(10))
+    found = [{(r.at, r.print) for r in row.f} for row in docs.select("id", line_dedup.fingerprints(line_dedup.word_hashes("text"), size).alias("f")).orderBy("id").collect()]
+    assert not found[-1]
+    for i in range(30, 131 - size):
+        own, copied = ({(at - begin, h) for at, h in f if 0 <= at - begin <= size // 2} for f, begin in ((found[0], i), (found[1], i - 29)))
+        assert own & copied
+
+
 def test_line_ends_around_deleted_passages(spark):
     texts = [PASSAGE, f"one {PASSAGE} two", f"three\n{PASSAGE} four\n", f"\n five {PASSAGE}\nsix", f"{PASSAGE}\n\n", f"a\n{PASSAGE}\nb\n{PASSAGE}"]
     found = line_dedup.remove_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
